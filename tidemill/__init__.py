@@ -13,3 +13,21 @@ Modules
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs and stateful processors defined here then run on executors that do not
+    have the package installed (a cluster usually installs it; a notebook often does not).
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()

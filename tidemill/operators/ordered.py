@@ -71,8 +71,7 @@ def gap_session_start(df: DataFrame, keys: list[str], ts_col: str, gap_seconds:
 
     joined = ev.join(buckets, on=[*keys, "_b"], how="inner")
     start_us = F.coalesce(F.col("_run"), F.col("_start_at_entry"))
-    return joined.withColumn(out_col, F.timestamp_micros(start_us)).drop(
-        "_t", "_b", "_prev", "_internal", "_run", "_start_at_entry")
+    return joined.select(*df.columns, F.timestamp_micros(start_us).alias(out_col))
 
 
 def next_row_in_key(df: DataFrame, keys: list[str], order_cols: list[str], time_col: str,
@@ -104,9 +103,7 @@ def next_row_in_key(df: DataFrame, keys: list[str], order_cols: list[str], time_
     nxt = F.when(F.col("_next_in").isNotNull(), F.col("_next_in")).when(
         ~F.col("_no_next_b"), F.col("_next_b"))
     joined = joined.withColumn("_next", nxt)
-    for c in carry_cols:
-        joined = joined.withColumn(prefix + c, F.col(f"_next.{c}"))
-    return joined.drop("_b", "_next_in", "_next_b", "_no_next_b", "_next")
+    return joined.select(*df.columns, *[F.col(f"_next.{c}").alias(prefix + c) for c in carry_cols])
 
 
 _LOCAL_BITS = 33

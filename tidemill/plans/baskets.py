@@ -27,18 +27,22 @@ from ..session import scratch_path
 from ..sources.tables import table_path
 
 
-def parse_baskets(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
+def parse_baskets(lines: DataFrame, line_col: str = "line", sep: str = ",",
+                  with_id: bool = True) -> DataFrame:
     """One basket per non-blank line: the distinct trimmed items, sorted in binary order.
 
     Empty items (e.g. from a trailing separator) are dropped; case is kept. Identical lines
-    stay separate baskets; ``basket_id`` is unique per basket.
+    stay separate baskets; ``basket_id`` is unique per basket (left out with
+    ``with_id=False``, as streams need).
     """
     line = F.col(line_col)
     items = F.split(line, "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep, -1)
     items = F.transform(items, lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     items = F.array_sort(F.array_distinct(F.filter(items, lambda x: x != "")))
-    return lines.where(line.isNotNull() & ~is_blank(line)).select(
-        F.monotonically_increasing_id().alias("basket_id"), items.alias("items"))
+    kept = lines.where(line.isNotNull() & ~is_blank(line))
+    if not with_id:
+        return kept.select(items.alias("items"))
+    return kept.select(F.monotonically_increasing_id().alias("basket_id"), items.alias("items"))
 
 
 def support_threshold(min_support: float, n: int, at_least_one: bool = True) -> int:

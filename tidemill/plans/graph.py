@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import broadcast_if_small
+from ..operators.external import pipe_rows
 from ..session import checkpoint_root
 from ..sources.tables import read_table
 
@@ -165,3 +166,8 @@ def neighbor_cogroup_job(spark: SparkSession, base: str) -> DataFrame:
 
 def unlinked_vertices_job(spark: SparkSession, base: str) -> DataFrame:
     return unlinked_vertices(_v(spark, base), _e(spark, base))
+
+
+def pipe_rows_external_job(spark: SparkSession, base: str) -> DataFrame:
+    """Vertex rows streamed through ``tr`` (upper-casing every line) per partition."""
+    return pipe_rows(_v(spark, base), ["tr", "[:lower:]", "[:upper:]"])

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
-from ..functions.text import strict_double
+from ..functions.text import strict_double, strict_int
 from ..operators.broadcast import has_at_most
 from ..operators.ordered import next_row_in_key
+from ..operators.udfs import LONG_MEAN, mergeable_aggregate, register_long_mean
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
 
@@ -468,5 +469,20 @@ def sample_n_trips_job(spark: SparkSession, base: str) -> DataFrame:
     return sample_n(_raw(spark, base), 1000, seed=7)
 
 
+def trip_seconds(raw: DataFrame) -> DataFrame:
+    """``vendor_id`` as written and ``value``: trip_time_in_secs as a base-10 bigint (or null)."""
+    return raw.select("vendor_id", strict_int(F.col("trip_time_in_secs"), "bigint").alias("value"))
+
+
+def custom_mean_aggregate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mean trip seconds per vendor with the user-defined mergeable mean.
+
+    The aggregate is also registered for SQL as ``long_mean``.
+    """
+    register_long_mean(spark, "long_mean")
+    return mergeable_aggregate(trip_seconds(_raw(spark, base)), "vendor_id", "value",
+                               LONG_MEAN, "mean_secs")
+
+
 def trip_random_split_job(spark: SparkSession, base: str) -> DataFrame:
     return random_split_labelled(parse_trips(_raw(spark, base)), [0.8, 0.2], seed=11)
