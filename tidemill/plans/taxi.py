@@ -186,7 +186,8 @@ def zone_priority(features: DataFrame) -> DataFrame:
     The zone table is a small dimension; its single-partition numbering is bounded by it.
     """
     with_area = features.withColumn("area", G.zone_area(F.col("polygons")))
-    w = Window.orderBy(F.col("borough_code").asc_nulls_last(), F.col("area").desc())
+    w = Window.orderBy(F.col("borough_code").asc_nulls_last(), F.col("area").desc(),
+                       F.col("feature_id").asc_nulls_last())
     return with_area.withColumn("priority", F.row_number().over(w).cast("int"))
 
 
@@ -417,7 +418,10 @@ def trip_clean_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geojson_features_job(spark: SparkSession, base: str) -> DataFrame:
-    return geojson_features(read_table(spark, base, "zones"))
+    """Zone features as rows; they are also written back as one FeatureCollection file."""
+    zones = read_table(spark, base, "zones")
+    write_feature_collection(geojson_features(zones, keep_source=True), scratch_path(spark, "zones-geojson"))
+    return geojson_features(zones)
 
 
 def zone_priority_job(spark: SparkSession, base: str) -> DataFrame:
