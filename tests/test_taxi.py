@@ -97,6 +97,21 @@ def test_zone_lookup_edges_holes_and_overlap(spark):
     assert areas["big"] == 96.0 and areas["tri"] == 12.5
 
 
+def test_zone_lookup_array_path_agrees_with_inline(spark, sf001, monkeypatch):
+    """The constant-array path for large zone sets gives the same boroughs as the inline one."""
+    trips = X.clean_trips(X.parse_trips(X._raw(spark, sf001)))
+    zones = X._zones(spark, sf001)
+    inline = rows_of_spark(X.zone_lookup(trips, zones))
+    monkeypatch.setattr(X, "INLINE_ZONE_EDGES", 0)
+    assert rows_of_spark(X.zone_lookup(trips, zones)) == inline
+    pts = spark.createDataFrame([(1.0, 1.0), (8.0, 8.0), (5.0, 5.0), (4.0, 5.0), (25.0, 22.0)],
+                                "dropoff_x double, dropoff_y double")
+    got = {(r.dropoff_x, r.dropoff_y): r.dropoff_borough
+           for r in X.zone_lookup(pts, X.zone_priority(X.geojson_features(_zones(spark)))).collect()}
+    assert got == {(1.0, 1.0): "Tri", (8.0, 8.0): "Big", (5.0, 5.0): "NA", (4.0, 5.0): "NA",
+                   (25.0, 22.0): "Far"}
+
+
 def test_point_zone_relation(spark):
     zones = X.zone_priority(X.geojson_features(_zones(spark)))
     pts = spark.createDataFrame([(8.0, 8.0), (10.0, 5.0), (10.5, 5.0)], "dropoff_x double, dropoff_y double")

@@ -125,3 +125,65 @@ def bounding_box(polygons: Column) -> Column:
     ys = F.transform(points, lambda p: F.element_at(p, 2))
     return F.struct(F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
                     F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
+
+
+# ---------------------------------------------------------------------------------------
+# The same tests with the zone's coordinates written into the expression
+# ---------------------------------------------------------------------------------------
+# For a small, fixed set of zones, each test below is SQL text of plain arithmetic on the
+# point's columns and literal coordinates: no arrays, no lambdas, so the whole lookup
+# stays in whole-stage generated code, and the text is parsed once on the JVM side. Each
+# formula is the one used above, term for term, so both forms agree on every point.
+
+def _num(v: float) -> str:
+    return f"({float(v)!r}D)"
+
+
+def _lit_edges(ring: list) -> list[tuple[str, str, str, str, float, float]]:
+    n = len(ring)
+    return [(_num(ring[i][0]), _num(ring[i][1]), _num(ring[(i + 1) % n][0]),
+             _num(ring[(i + 1) % n][1]), float(ring[i][1]), float(ring[(i + 1) % n][1]))
+            for i in range(n)]
+
+
+def literal_on_ring(ring: list, px: str, py: str) -> str:
+    """``on_ring`` as SQL for a ring given as a list of ``[x, y]`` points."""
+    terms = []
+    for ax, ay, bx, by, _, _ in _lit_edges(ring):
+        cross = f"(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}))"
+        terms.append(f"({cross} = 0 AND {px} >= least({ax}, {bx}) AND {px} <= greatest({ax}, {bx})"
+                     f" AND {py} >= least({ay}, {by}) AND {py} <= greatest({ay}, {by}))")
+    return "(" + (" OR ".join(terms) or "false") + ")"
+
+
+def literal_inside_ring(ring: list, px: str, py: str) -> str:
+    """``inside_ring`` as SQL for a ring given as a list of ``[x, y]`` points.
+
+    A horizontal edge can never straddle the ray, so it adds no term.
+    """
+    terms = []
+    for ax, ay, bx, by, ay_v, by_v in _lit_edges(ring):
+        if ay_v == by_v:
+            continue
+        x_at = f"(({bx} - {ax}) * ({py} - {ay}) / ({by} - {ay}) + {ax})"
+        terms.append(f"CASE WHEN ({ay} > {py}) <> ({by} > {py}) AND {px} < {x_at} THEN 1 ELSE 0 END")
+    return f"(pmod({' + '.join(terms) or '0'}, 2) = 1)"
+
+
+def literal_zone_contains(polygons: list, px: str, py: str) -> str:
+    """``zone_contains`` as SQL for a zone given as nested lists."""
+    parts = []
+    for poly in polygons:
+        outer, holes = poly[0], poly[1:]
+        cond = [f"NOT {literal_on_ring(outer, px, py)}", literal_inside_ring(outer, px, py)]
+        for h in holes:
+            cond += [f"NOT {literal_on_ring(h, px, py)}", f"NOT {literal_inside_ring(h, px, py)}"]
+        parts.append("(" + " AND ".join(cond) + ")")
+    return "(" + (" OR ".join(parts) or "false") + ")"
+
+
+def literal_box(polygons: list) -> tuple[float, float, float, float]:
+    """``(min_x, min_y, max_x, max_y)`` over all points of a zone given as nested lists."""
+    xs = [p[0] for poly in polygons for ring in poly for p in ring]
+    ys = [p[1] for poly in polygons for ring in poly for p in ring]
+    return min(xs), min(ys), max(xs), max(ys)

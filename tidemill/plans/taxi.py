@@ -6,9 +6,11 @@ set of GeoJSON zones (first zone in priority order that strictly contains the po
 pairs each driver's consecutive trips and reports the idle time after a drop-off per
 borough.
 
-Zones are a small dimension. They are checked to be small, packed once into a constant
-array, and every trip tests only the zones whose bounding box holds its point, inside
-generated code: no shuffle, no Python, no join that multiplies trips.
+Zones are a small dimension. They are checked to be small and collected once; their
+coordinates are written into the plan as one CASE WHEN in priority order (a constant
+array for larger zone sets), and every trip tests only the zones whose bounding box
+holds its point, inside generated code: no shuffle, no Python, no join that multiplies
+trips.
 
 A licence shared by many cars may hold a large share of all trips. Consecutive-trip
 pairing works in (licence, day) partitions and ranking within a licence aggregates
@@ -17,6 +19,7 @@ pairing works in (licence, day) partitions and ranking within a licence aggregat
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +28,6 @@ from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..functions.text import strict_double, strict_int
-from ..operators.broadcast import has_at_most
 from ..operators.ordered import next_row_in_key
 from ..operators.udfs import LONG_MEAN, mergeable_aggregate, register_long_mean
 from ..session import ensure_utc, scratch_path
@@ -44,6 +46,8 @@ CHECKED_FIELDS = ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pi
 TRIP_TIME_RE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
 NO_ZONE = "NA"
 MAX_ZONES = 100_000
+# Zone sets with at most this many polygon edges are written into the plan as literals.
+INLINE_ZONE_EDGES = 2_000
 
 
 # ---------------------------------------------------------------------------------------
@@ -208,13 +212,22 @@ def zones_constant(prioritized: DataFrame, max_zones: int = MAX_ZONES) -> Column
     The zone count is checked first; the packed array is built by Spark and handed to the
     plan as a single JSON literal, which the optimizer folds into a constant.
     """
-    if not has_at_most(prioritized, max_zones):
-        raise ValueError(f"more than {max_zones} zones; zone lookup expects a small zone table")
+    text = _zones_json(prioritized, max_zones)
+    return F.from_json(F.lit(text or "[]"), T.ArrayType(_ZONE_STRUCT))
+
+
+def _zones_json(prioritized: DataFrame, max_zones: int) -> str | None:
+    """All zones as one JSON array in priority order, after proving there are at most
+    ``max_zones`` of them; the count and the packing run as a single small job."""
     packed = prioritized.select(F.struct(
         "priority", "feature_id", "borough_code", "borough", "polygons",
         G.bounding_box(F.col("polygons")).alias("box")).alias("z"))
-    text = packed.agg(F.to_json(F.array_sort(F.collect_list("z"))).alias("j")).first()["j"]
-    return F.from_json(F.lit(text or "[]"), T.ArrayType(_ZONE_STRUCT))
+    row = packed.limit(max_zones + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.to_json(F.array_sort(F.collect_list("z"))).alias("j")).first()
+    if row["n"] > max_zones:
+        raise ValueError(f"more than {max_zones} zones; zone lookup expects a small zone table")
+    return row["j"]
 
 
 def _in_box(z: Column, x: Column, y: Column, margin: float = 0.0) -> Column:
@@ -222,17 +235,46 @@ def _in_box(z: Column, x: Column, y: Column, margin: float = 0.0) -> Column:
             & (y >= z["box"]["min_y"] - margin) & (y <= z["box"]["max_y"] + margin))
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _borough_case(zones: list[dict], x_col: str, y_col: str) -> Column:
+    """One CASE WHEN over the zones in priority order, coordinates written in as literals.
+
+    Each branch tests the zone's bounding box first, so a point pays for the exact test
+    only on the few zones whose box holds it.
+    """
+    x, y = f"`{x_col}`", f"`{y_col}`"
+    branches = []
+    for z in zones:
+        min_x, min_y, max_x, max_y = G.literal_box(z["polygons"])
+        hit = (f"{x} >= {min_x!r}D AND {x} <= {max_x!r}D AND {y} >= {min_y!r}D AND {y} <= {max_y!r}D"
+               f" AND {G.literal_zone_contains(z['polygons'], x, y)}")
+        label = "NULL" if z["borough"] is None else _sql_string(z["borough"])
+        branches.append(f"WHEN {hit} THEN {label}")
+    if not branches:
+        return F.lit(NO_ZONE)
+    return F.expr(f"CASE {' '.join(branches)} ELSE {_sql_string(NO_ZONE)} END")
+
+
 def zone_lookup(trips: DataFrame, prioritized: DataFrame, x_col: str = "dropoff_x",
                 y_col: str = "dropoff_y", out_col: str = "dropoff_borough") -> DataFrame:
     """Borough of the first zone in priority order that strictly contains each trip's point.
 
     'NA' when no zone does, including points in holes or on edges. One row per trip.
+    Up to ``INLINE_ZONE_EDGES`` polygon edges in all, the zones are written into the plan
+    as one generated CASE WHEN; larger zone sets are tested from a constant array.
     """
-    zones = zones_constant(prioritized)
     x, y = F.col(x_col), F.col(y_col)
-    hits = F.filter(zones, lambda z: _in_box(z, x, y) & G.zone_contains(z["polygons"], x, y))
-    first = F.element_at(hits, 1)
-    borough = F.when(F.size(hits) > 0, first["borough"]).otherwise(F.lit(NO_ZONE))
+    text = _zones_json(prioritized, MAX_ZONES)
+    zones = json.loads(text) if text else []
+    edges = sum(len(r) for z in zones for poly in z["polygons"] for r in poly)
+    if edges <= INLINE_ZONE_EDGES:
+        return trips.withColumn(out_col, _borough_case(zones, x_col, y_col))
+    consts = F.from_json(F.lit(text), T.ArrayType(_ZONE_STRUCT))
+    hits = F.filter(consts, lambda z: _in_box(z, x, y) & G.zone_contains(z["polygons"], x, y))
+    borough = F.coalesce(F.try_element_at(hits, F.lit(1))["borough"], F.lit(NO_ZONE))
     return trips.withColumn(out_col, borough)
 
 
