@@ -22,8 +22,13 @@ from .broadcast import broadcast_if_small
 _MICROS = 1_000_000
 
 
+def _micros(ts_col: str) -> Column:
+    """Microseconds since the epoch; a time without zone is read in the session zone."""
+    return F.unix_micros(F.col(ts_col).cast("timestamp"))
+
+
 def _bucket(ts_col: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_seconds * _MICROS)).cast("long")
+    return F.floor(_micros(ts_col) / F.lit(bucket_seconds * _MICROS)).cast("long")
 
 
 def gap_session_start(df: DataFrame, keys: list[str], ts_col: str, gap_seconds: int,
@@ -36,7 +41,7 @@ def gap_session_start(df: DataFrame, keys: list[str], ts_col: str, gap_seconds:
     a key's rows are spread over tasks.
     """
     gap_us = gap_seconds * _MICROS
-    t = F.unix_micros(F.col(ts_col))
+    t = _micros(ts_col)
     ev = df.withColumn("_t", t).withColumn("_b", _bucket(ts_col, bucket_seconds))
 
     w_in = Window.partitionBy(*keys, "_b").orderBy("_t")
@@ -143,3 +148,53 @@ def sorted_rank(df: DataFrame, order: list[Column], group_cols: list[str] | None
     rank = F.col("_offset") + F.col("_local") - F.col("_first_local") + F.lit(1)
     return joined.withColumn(out_col, rank.cast("long")).drop(
         "_mid", "_part", "_local", "_first_local", "_offset")
+
+
+def ranks_in_group(df: DataFrame, group_cols: list[str], value_col: str, descending: bool = True,
+                   tiebreak: list[str] | None = None, tiles: int = 4) -> DataFrame:
+    """Add ``row_number``, ``rank``, ``dense_rank``, ``percent_rank``, ``cume_dist`` and
+    ``ntile`` of ``value_col`` within ``group_cols``, as the window functions of the same
+    names define them, without putting a group's rows into one task.
+
+    Row numbers come from ``sorted_rank`` (``tiebreak`` columns make them deterministic).
+    The other ranks depend only on how many rows hold each value, so they are computed on
+    one row per (group, value) and joined back: ``rank`` is the first row number of the
+    value, ``dense_rank`` the value's row number among the group's distinct values,
+    ``percent_rank`` (rank − 1)/(n − 1) and ``cume_dist`` the share of rows up to and
+    including the value. ``ntile`` spreads n rows over ``tiles`` buckets, the first
+    n mod tiles buckets one row larger.
+    """
+    if not group_cols:
+        raise ValueError("ranks_in_group needs at least one group column")
+    tiebreak = tiebreak or []
+    value = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_first()
+    numbered = sorted_rank(df, [value] + [F.col(c).asc_nulls_first() for c in tiebreak],
+                           group_cols, out_col="row_number")
+    keys = [*group_cols, value_col]
+    ties = numbered.groupBy(*keys).agg(F.min("row_number").alias("rank"),
+                                       F.count(F.lit(1)).alias("_ties"))
+    ties = sorted_rank(ties, [value], group_cols, out_col="dense_rank")
+    sizes = ties.groupBy(*group_cols).agg(F.sum("_ties").alias("_n"))
+    sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_n")
+    ties = ties.join(sizes, on=[ties[c].eqNullSafe(sizes[f"_s_{c}"]) for c in group_cols],
+                     how="inner").drop(*[f"_s_{c}" for c in group_cols])
+    per_value = ties.select(*[F.col(c).alias(f"_t_{c}") for c in keys], F.col("rank").alias("_rank"),
+                            F.col("dense_rank").alias("_dense"), F.col("_ties").alias("_tc"),
+                            F.col("_n").alias("_gn"))
+    cond = [numbered[c].eqNullSafe(per_value[f"_t_{c}"]) for c in keys]
+    joined = numbered.join(per_value, on=cond, how="inner").drop(*[f"_t_{c}" for c in keys])
+    joined = joined.withColumnRenamed("_rank", "rank").withColumnRenamed("_dense", "dense_rank") \
+        .withColumnRenamed("_tc", "_ties").withColumnRenamed("_gn", "_n")
+    n, rn, rank = F.col("_n"), F.col("row_number"), F.col("rank")
+    q, r = F.floor(n / tiles).cast("long"), F.pmod(n, F.lit(tiles)).cast("long")
+    big = r * (q + 1)
+    ntile = F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((rn - big - 1) / q) + 1).cast("int")
+    return joined.select(
+        *df.columns,
+        rn.cast("int").alias("row_number"), rank.cast("int").alias("rank"),
+        F.col("dense_rank").cast("int").alias("dense_rank"),
+        F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("percent_rank"),
+        ((rank + F.col("_ties") - 1) / n).alias("cume_dist"),
+        ntile.alias("ntile"),
+    )
