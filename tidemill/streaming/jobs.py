@@ -31,6 +31,7 @@ from ..session import ensure_utc, scratch_path
 from ..sources.tables import table_path
 from .replay import file_stream, run_available, stage_parts
 from .sinks import BatchFolderSink, CompleteSnapshotSink, KeyedUpdateSink
+from .table_source import AppendOnlyParquetSource
 
 LATE_TOLERANCE = "2 hours"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -373,3 +374,47 @@ def stream_latest_value_sink_job(spark: SparkSession, base: str) -> DataFrame:
     run_available(_start(counts, sink, checkpoint))
     return sink.read_current(spark, "url string, value bigint").select(
         F.col("url").alias("key"), "value")
+
+
+EVENT_STREAM_SCHEMA = "event_id bigint, event_type string, value double"
+
+
+def run_until_caught_up(query, timeout_s: int = 600) -> None:
+    """Process everything the source reports, then stop the query (a source without
+    an ``availableNow`` trigger)."""
+    try:
+        query.processAllAvailable()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        query.stop()
+
+
+def run_event_type_totals(spark: SparkSession, source: str, checkpoint: str, table: str) -> None:
+    """Running event count and value total per event type, read through the custom source."""
+    spark.dataSource.register(AppendOnlyParquetSource)
+    events = spark.readStream.format(AppendOnlyParquetSource.name()).schema(EVENT_STREAM_SCHEMA) \
+        .option("path", source).load()
+    totals = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"),
+                                              F.sum("value").alias("value_total"))
+    query = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(KeyedUpdateSink(table, ["event_type"])).start()
+    run_until_caught_up(query)
+
+
+def stream_custom_source_job(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """The events table through the user-written source in two sittings: the first half of
+    its time range is staged and processed, the query stops as if it failed, the rest is
+    staged, and the restarted query resumes from the checkpointed row offset. The totals
+    equal those of the whole table."""
+    ensure_utc(spark)
+    source, checkpoint, table = _dirs(spark, "custom-source")
+    events = spark.read.parquet(table_path(base, "events")).select("event_id", "ts", "event_type", "value")
+    staged = events.select("event_id", "event_type", "value", "ts")
+    stage_parts(staged, source, parts, "ts", 0, parts // 2)
+    run_event_type_totals(spark, source, checkpoint, table)
+    stage_parts(staged, source, parts, "ts", parts // 2, parts)
+    run_event_type_totals(spark, source, checkpoint, table)
+    return KeyedUpdateSink(table, ["event_type"]).read_current(
+        spark, "event_type string, events bigint, value_total double").select(
+        "event_type", "events", "value_total")

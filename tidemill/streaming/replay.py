@@ -20,12 +20,13 @@ def stage_parts(df: DataFrame, folder: str, parts: int, ts_col: str, first: int
     """Append parts ``first .. last-1`` of ``df`` (cut into ``parts`` equal time ranges) to
     ``folder``, one file per part, in time order."""
     last = parts if last is None else last
-    bounds = df.agg(F.min(F.unix_micros(ts_col)).alias("lo"), F.max(F.unix_micros(ts_col)).alias("hi")).first()
+    micros = F.unix_micros(F.col(ts_col).cast("timestamp"))
+    bounds = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return
     width = max(1, (hi - lo) // parts + 1)
-    part = F.least(F.floor((F.unix_micros(ts_col) - F.lit(lo)) / F.lit(width)), F.lit(parts - 1))
+    part = F.least(F.floor((micros - F.lit(lo)) / F.lit(width)), F.lit(parts - 1))
     tagged = df.withColumn("_part", part.cast("int"))
     for i in range(first, last):
         tagged.where(F.col("_part") == i).drop("_part").coalesce(1) \
