@@ -109,3 +109,58 @@ def test_order_partition_sizes_cover_table(spark, sf001):
     total = duck(sf001).execute("SELECT count(*) FROM orders").fetchone()[0]
     assert sum(r.rows for r in sizes) == total
     assert len(sizes) <= 8
+
+
+MORE_CASES = [
+    ("customer_part_pairs", R.customer_part_pairs_job, Q.CUSTOMER_PART_PAIRS_SQL),
+    ("nation_balance_peaks", R.nation_balance_peaks_job, Q.NATION_BALANCE_PEAKS_SQL),
+    ("part_name_length_stats", R.part_name_length_stats_job, Q.PART_NAME_LENGTH_STATS_SQL),
+    ("customer_first_last_orders", R.customer_first_last_orders_job, Q.CUSTOMER_FIRST_LAST_ORDERS_SQL),
+    ("region_nations", R.region_nations_job, Q.REGION_NATIONS_SQL),
+    ("events_in_user_order", R.events_in_user_order_job, Q.EVENTS_IN_USER_ORDER_SQL),
+    ("checked_lineitem_quantities", R.checked_lineitem_quantities_job, Q.CHECKED_LINEITEM_QUANTITIES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_against_sql(spark, sf001, name, job, sql):
+    assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+def test_events_in_user_order_partitions_are_ordered_ranges(spark, sf001):
+    laid = R.events_in_user_order_job(spark, sf001)
+    rows = laid.select(F.spark_partition_id().alias("p"), "user_id", "ts", "event_id").collect()
+    by_part: dict = {}
+    for r in rows:
+        by_part.setdefault(r.p, []).append((r.user_id, r.ts, r.event_id))
+    ranges = []
+    for keys in by_part.values():
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    for a, b in zip(ranges, ranges[1:]):
+        assert a[1] <= b[0]
+
+
+def test_checked_quantities_fail_on_a_bad_row(spark):
+    # Made-up line items, one with a negative quantity.
+    bad = spark.createDataFrame([(1, 1, 3.0), (1, 2, -1.0)], "l_orderkey long, l_linenumber int, l_quantity double")
+    with pytest.raises(Exception):
+        R.checked_lineitem_quantities(bad).collect()
+
+
+def test_random_scores_ranges(spark, sf001):
+    rows = R.order_random_scores_job(spark, sf001).collect()
+    u = [r.uniform for r in rows]
+    z = [r.normal for r in rows]
+    assert all(0.0 <= x < 1.0 for x in u)
+    assert abs(sum(u) / len(u) - 0.5) < 0.02
+    mean = sum(z) / len(z)
+    assert abs(mean) < 0.05 and abs(sum((x - mean) ** 2 for x in z) / len(z) - 1.0) < 0.1
+
+
+def test_lineitem_provenance(spark, sf001):
+    rows = R.lineitem_provenance_job(spark, sf001).collect()
+    assert len({r.row_id for r in rows}) == len(rows)
+    assert all(r.file.endswith("lineitem.parquet") for r in rows)
+    assert {r.database for r in rows} == {"default"}

@@ -15,11 +15,12 @@ task before the shuffle (Spark plans a partial window group limit).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.broadcast import broadcast_if_small
-from ..operators.ordered import next_row_in_key, ranks_in_group
+from ..operators.broadcast import broadcast_if_small, has_at_most
+from ..operators.ordered import next_row_in_key, ranks_in_group, sorted_rank
 from ..operators.partitioning import partition_profile
 from ..sources.tables import read_table
 from ..session import ensure_utc
@@ -238,6 +239,109 @@ def order_partition_sizes(orders: DataFrame, parts: int = 8) -> DataFrame:
     return partition_profile(orders.repartition(parts, "o_custkey"))
 
 
+# ---------------------------------------------------------------------------------------
+# Pairing, co-grouping, collected values, ordering and row checks
+# ---------------------------------------------------------------------------------------
+
+def customer_part_pairs(customer: DataFrame, part: DataFrame) -> DataFrame:
+    """The i-th customer by key paired with the i-th part by key, for as many positions as
+    the shorter table has. Positions come from range-partitioned sorts, not one task."""
+    c = sorted_rank(customer.select("c_custkey", "c_name"), [F.col("c_custkey").asc()], out_col="position")
+    p = sorted_rank(part.select("p_partkey", "p_name"), [F.col("p_partkey").asc()], out_col="_pos")
+    return c.join(p, c["position"] == p["_pos"], "inner").select("position", "c_custkey", "c_name",
+                                                                   "p_partkey", "p_name")
+
+
+PEAKS_SCHEMA = "nation_key int, customers long, suppliers long, peak_balance_sum double"
+
+
+def _peaks(cust: pd.DataFrame, supp: pd.DataFrame) -> pd.DataFrame:
+    key = cust["k"].iloc[0] if len(cust) else supp["k"].iloc[0]
+    c_max = cust["peak"].max() if len(cust) else None
+    s_max = supp["peak"].max() if len(supp) else None
+    both = None if c_max is None or s_max is None or pd.isna(c_max) or pd.isna(s_max) else c_max + s_max
+    return pd.DataFrame({"nation_key": [key], "customers": [int(cust["n"].sum()) if len(cust) else 0],
+                         "suppliers": [int(supp["n"].sum()) if len(supp) else 0],
+                         "peak_balance_sum": [both]})
+
+
+def nation_balance_peaks(customer: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Per nation key present on either side: customer and supplier counts and the sum of
+    the largest customer balance and the largest supplier balance (null when a side has
+    none). Each side is reduced to one row per nation on the map side before the two are
+    co-grouped, so the Python function sees two one-row frames per nation."""
+    c = customer.groupBy(F.col("c_nationkey").alias("k")).agg(
+        F.max("c_acctbal").alias("peak"), F.count(F.lit(1)).alias("n"))
+    s = supplier.groupBy(F.col("s_nationkey").alias("k")).agg(
+        F.max("s_acctbal").alias("peak"), F.count(F.lit(1)).alias("n"))
+    return c.groupBy("k").cogroup(s.groupBy("k")).applyInPandas(_peaks, PEAKS_SCHEMA)
+
+
+def part_name_length_stats(part: DataFrame) -> DataFrame:
+    """Parts, mean price and size range per length of the part name (grouping on an
+    expression)."""
+    return part.groupBy(F.length("p_name").alias("name_length")).agg(
+        F.count(F.lit(1)).alias("parts"), F.avg("p_retailprice").alias("avg_price"),
+        F.min("p_size").alias("min_size"), F.max("p_size").alias("max_size"))
+
+
+def customer_first_last_orders(orders: DataFrame) -> DataFrame:
+    """Per customer: order count and the keys and prices of its first and last orders by
+    time (order key breaks ties); orders without a time are left out."""
+    timed = orders.where(F.col("o_orderdate").isNotNull())
+    order = F.struct("o_orderdate", "o_orderkey")
+    return timed.groupBy("o_custkey").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min_by("o_orderkey", order).alias("first_order"), F.max_by("o_orderkey", order).alias("last_order"),
+        F.min_by("o_totalprice", order).alias("first_price"), F.max_by("o_totalprice", order).alias("last_price"))
+
+
+def region_nations(nation: DataFrame, region: DataFrame, max_nations: int = 10_000) -> DataFrame:
+    """Per region: its nations' names sorted (repeats kept) and the number of distinct
+    names. The lists are bounded by the nation table, which is checked to be small."""
+    if not has_at_most(nation, max_nations):
+        raise ValueError(f"more than {max_nations} nations; the name lists would not be bounded")
+    names = nation.groupBy("n_regionkey").agg(
+        F.sort_array(F.collect_list("n_name")).alias("nations"),
+        F.size(F.collect_set("n_name")).alias("distinct_nations"))
+    return region.join(names, region["r_regionkey"] == names["n_regionkey"], "left").select(
+        "r_regionkey", "r_name", F.coalesce("nations", F.array().cast("array<string>")).alias("nations"),
+        F.coalesce("distinct_nations", F.lit(0)).alias("distinct_nations"))
+
+
+def events_in_user_order(events: DataFrame, parts: int = 16) -> DataFrame:
+    """Events laid out so each partition holds a contiguous range of (user, time, event)
+    in order: a user's events sit in one partition or in consecutive ones. Range
+    partitioning, unlike hashing by user, splits a user with a huge share of events
+    over several partitions."""
+    keys = ["user_id", "ts", "event_id"]
+    return events.select("user_id", "ts", "event_id", "event_type") \
+        .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+
+
+def order_random_scores(orders: DataFrame, seed: int = 42) -> DataFrame:
+    """A uniform [0, 1) and a standard normal score per order, repeatable for a seed and
+    a fixed input layout."""
+    return orders.select("o_orderkey", F.rand(seed).alias("uniform"), F.randn(seed).alias("normal"))
+
+
+def lineitem_provenance(lineitem: DataFrame) -> DataFrame:
+    """Where each line item was read: partition, file, a unique row id, the current
+    database and date."""
+    return lineitem.select(
+        "l_orderkey", "l_linenumber", F.spark_partition_id().alias("partition"),
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row_id"),
+        F.current_database().alias("database"), F.current_date().alias("read_on"))
+
+
+def checked_lineitem_quantities(lineitem: DataFrame) -> DataFrame:
+    """Line items with their quantity, failing the job when a known quantity is not
+    positive (``assert_true`` kept in the plan as a filter that always passes)."""
+    ok = F.col("l_quantity").isNull() | (F.col("l_quantity") > 0)
+    return lineitem.where(F.assert_true(ok, "line item with a quantity that is not positive").isNull()) \
+        .select("l_orderkey", "l_linenumber", "l_quantity")
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a table folder
 # ---------------------------------------------------------------------------------------
@@ -318,3 +422,39 @@ def order_key_ranges_job(spark: SparkSession, base: str) -> DataFrame:
 
 def order_partition_sizes_job(spark: SparkSession, base: str) -> DataFrame:
     return order_partition_sizes(_t(spark, base, "orders"), 8)
+
+
+def customer_part_pairs_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_part_pairs(_t(spark, base, "customer"), _t(spark, base, "part"))
+
+
+def nation_balance_peaks_job(spark: SparkSession, base: str) -> DataFrame:
+    return nation_balance_peaks(_t(spark, base, "customer"), _t(spark, base, "supplier"))
+
+
+def part_name_length_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    return part_name_length_stats(_t(spark, base, "part"))
+
+
+def customer_first_last_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_first_last_orders(_t(spark, base, "orders"))
+
+
+def region_nations_job(spark: SparkSession, base: str) -> DataFrame:
+    return region_nations(_t(spark, base, "nation"), _t(spark, base, "region"))
+
+
+def events_in_user_order_job(spark: SparkSession, base: str) -> DataFrame:
+    return events_in_user_order(_t(spark, base, "events"))
+
+
+def order_random_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    return order_random_scores(_t(spark, base, "orders"))
+
+
+def lineitem_provenance_job(spark: SparkSession, base: str) -> DataFrame:
+    return lineitem_provenance(_t(spark, base, "lineitem"))
+
+
+def checked_lineitem_quantities_job(spark: SparkSession, base: str) -> DataFrame:
+    return checked_lineitem_quantities(_t(spark, base, "lineitem"))

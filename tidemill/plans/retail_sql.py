@@ -121,3 +121,45 @@ UNION ALL
 SELECT o_orderkey, o_custkey, o_totalprice, o_orderpriority, 'large' AS list
 FROM orders WHERE o_totalprice >= 300000.0
 """
+
+CUSTOMER_PART_PAIRS_SQL = """
+WITH c AS (SELECT row_number() OVER (ORDER BY c_custkey) AS position, c_custkey, c_name FROM customer),
+     p AS (SELECT row_number() OVER (ORDER BY p_partkey) AS position, p_partkey, p_name FROM part)
+SELECT c.position, c_custkey, c_name, p_partkey, p_name FROM c JOIN p ON c.position = p.position
+"""
+
+NATION_BALANCE_PEAKS_SQL = """
+WITH c AS (SELECT c_nationkey AS k, max(c_acctbal) AS peak, count(*) AS n FROM customer GROUP BY 1),
+     s AS (SELECT s_nationkey AS k, max(s_acctbal) AS peak, count(*) AS n FROM supplier GROUP BY 1)
+SELECT coalesce(c.k, s.k) AS nation_key, coalesce(c.n, 0) AS customers, coalesce(s.n, 0) AS suppliers,
+       c.peak + s.peak AS peak_balance_sum
+FROM c FULL JOIN s ON c.k = s.k
+"""
+
+PART_NAME_LENGTH_STATS_SQL = """
+SELECT length(p_name) AS name_length, count(*) AS parts, avg(p_retailprice) AS avg_price,
+       min(p_size) AS min_size, max(p_size) AS max_size
+FROM part GROUP BY 1
+"""
+
+CUSTOMER_FIRST_LAST_ORDERS_SQL = """
+SELECT o_custkey, count(*) AS orders,
+       arg_min(o_orderkey, (o_orderdate, o_orderkey)) AS first_order,
+       arg_max(o_orderkey, (o_orderdate, o_orderkey)) AS last_order,
+       arg_min(o_totalprice, (o_orderdate, o_orderkey)) AS first_price,
+       arg_max(o_totalprice, (o_orderdate, o_orderkey)) AS last_price
+FROM orders WHERE o_orderdate IS NOT NULL GROUP BY o_custkey
+"""
+
+REGION_NATIONS_SQL = """
+WITH n AS (SELECT n_regionkey, list_sort(list(n_name) FILTER (WHERE n_name IS NOT NULL)) AS nations,
+                  count(DISTINCT n_name) AS distinct_nations
+           FROM nation GROUP BY n_regionkey)
+SELECT r_regionkey, r_name, coalesce(n.nations, []::VARCHAR[]) AS nations,
+       coalesce(n.distinct_nations, 0) AS distinct_nations
+FROM region LEFT JOIN n ON r_regionkey = n.n_regionkey
+"""
+
+EVENTS_IN_USER_ORDER_SQL = "SELECT user_id, ts, event_id, event_type FROM events"
+
+CHECKED_LINEITEM_QUANTITIES_SQL = "SELECT l_orderkey, l_linenumber, l_quantity FROM lineitem"
