@@ -24,8 +24,13 @@ def url_bucket(url, n: int) -> Column:
 
 
 def write_by_bucket(df: DataFrame, bucket_col: str, path: str, fmt: str = "parquet") -> None:
-    """Write one folder per bucket value (``<path>/<bucket_col>=<b>/``)."""
-    df.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).format(fmt).save(path)
+    """Write one folder per bucket value (``<path>/<bucket_col>=<b>/``).
+
+    Every task writes its own rows into the bucket folders it holds; there is no shuffle
+    on the bucket, so one bucket holding a large share of the rows is still written by
+    many tasks.
+    """
+    df.write.mode("overwrite").partitionBy(bucket_col).format(fmt).save(path)
 
 
 def hash_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:

@@ -29,7 +29,7 @@ from ..plans.clickstream import LOG_SCHEMA, parse_click_log
 from ..plans.pageviews import FEED_SCHEMA, VIEW_COLUMNS, parse_page_views
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import table_path
-from .replay import file_stream, run_available, stage_parts
+from .replay import file_stream, replay_parts, replay_slices, run_available, stage_parts
 from .sinks import BatchFolderSink, CompleteSnapshotSink, KeyedUpdateSink
 from .table_source import AppendOnlyParquetSource
 
@@ -229,32 +229,27 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return os.path.join(root, "source"), os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
 
-def pageview_monitor_job(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
-    """Stream the feed in two sittings (stop after half, resume from the checkpoint)."""
+def pageview_monitor_job(spark: SparkSession, base: str, parts: int = 2) -> DataFrame:
+    """Stream the feed in sittings: each part arrives, the monitor runs and stops, and
+    the next run resumes from the checkpoint."""
     source, checkpoint, table = _dirs(spark, "pageview-monitor")
-    feed = _feed(spark, base)
-    stage_parts(feed, source, parts, "ts", 0, parts // 2)
-    run_pageview_monitor(spark, source, checkpoint, table)
-    stage_parts(feed, source, parts, "ts", parts // 2, parts)
-    run_pageview_monitor(spark, source, checkpoint, table)
+    replay_parts(_feed(spark, base), source, parts, "ts",
+                 lambda: run_pageview_monitor(spark, source, checkpoint, table))
     return read_monitor_table(spark, table)
 
 
-def stream_recovery_job(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+def stream_recovery_job(spark: SparkSession, base: str, parts: int = 2) -> DataFrame:
     """Streaming error counts stopped mid-stream and restarted from the checkpoint."""
     source, checkpoint, table = _dirs(spark, "stream-recovery")
-    feed = _feed(spark, base)
-    stage_parts(feed, source, parts, "ts", 0, parts // 2)
-    run_error_panes(spark, source, checkpoint, table)
-    stage_parts(feed, source, parts, "ts", parts // 2, parts)
-    run_error_panes(spark, source, checkpoint, table)
+    replay_parts(_feed(spark, base), source, parts, "ts",
+                 lambda: run_error_panes(spark, source, checkpoint, table))
     return read_error_windows(spark, table)
 
 
 def stream_sliding_word_count_job(spark: SparkSession, base: str, parts: int = 3) -> DataFrame:
     source, checkpoint, table = _dirs(spark, "url-tokens")
-    stage_parts(_feed(spark, base), source, parts, "ts")
-    run_token_panes(spark, source, checkpoint, table)
+    replay_parts(_feed(spark, base), source, parts, "ts",
+                 lambda: run_token_panes(spark, source, checkpoint, table))
     return read_token_windows(spark, table)
 
 
@@ -272,11 +267,14 @@ def stream_keyed_state_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_mod_key_count_job(spark: SparkSession, base: str, parts: int = 5) -> DataFrame:
     """The feed replayed as a sequence of batches, counted by ``user_id mod 10``."""
     source, checkpoint, table = _dirs(spark, "mod-key")
-    stage_parts(_feed(spark, base), source, parts, "ts")
-    counts = _views_stream(spark, source).groupBy(F.pmod("user_id", F.lit(10)).cast("int").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
     sink = KeyedUpdateSink(table, ["key"])
-    run_available(_start(counts, sink, checkpoint))
+
+    def run() -> None:
+        counts = _views_stream(spark, source).groupBy(
+            F.pmod("user_id", F.lit(10)).cast("int").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        run_available(_start(counts, sink, checkpoint))
+
+    replay_parts(_feed(spark, base), source, parts, "ts", run)
     return sink.read_current(spark, "key int, rows bigint").select("key", "rows")
 
 
@@ -301,9 +299,9 @@ def host_views_two_sources_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_file_sink_job(spark: SparkSession, base: str, parts: int = 3) -> DataFrame:
     """Each micro-batch of parsed views written to its own folder; read back combined."""
     source, checkpoint, table = _dirs(spark, "view-batches")
-    stage_parts(_feed(spark, base), source, parts, "ts")
     sink = BatchFolderSink(table)
-    run_available(_start(_views_stream(spark, source), sink, checkpoint, mode="append"))
+    replay_parts(_feed(spark, base), source, parts, "ts", lambda: run_available(
+        _start(_views_stream(spark, source), sink, checkpoint, mode="append")))
     return sink.read(spark, ", ".join(f"{c} {t}" for c, t in zip(
         VIEW_COLUMNS, ["timestamp", "string", "int", "int", "int"]))).select(*VIEW_COLUMNS)
 
@@ -314,18 +312,17 @@ def stream_event_count_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "spool")
     spool = os.path.join(root, "spool")
     lines = spark.read.schema(LOG_SCHEMA).parquet(table_path(base, "visit_log"))
-    # Spool files arrive one per collector flush; here the log is cut into four flushes by hash.
-    for i in range(4):
-        lines.where(F.pmod(F.xxhash64("line"), F.lit(4)) == i).coalesce(1).write.parquet(
-            os.path.join(spool, f"flush-{i}"))
-    events = parse_click_log(file_stream(spark, spool, LOG_SCHEMA))
     sink = BatchFolderSink(os.path.join(root, "counts"))
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         sink(batch.agg(F.count(F.lit(1)).alias("events")).select(
             F.lit(batch_id).cast("long").alias("batch"), "events"), batch_id)
 
-    run_available(_start(events, count_batch, os.path.join(root, "checkpoint"), mode="append"))
+    # Spool files arrive one set per collector flush; here the log is cut into four flushes by hash.
+    flushes = [lines.where(F.pmod(F.xxhash64("line"), F.lit(4)) == i) for i in range(4)]
+    replay_slices(flushes, spool, lambda: run_available(_start(
+        parse_click_log(file_stream(spark, spool, LOG_SCHEMA)), count_batch,
+        os.path.join(root, "checkpoint"), mode="append")))
     return sink.read(spark, "batch bigint, events bigint").select("batch", "events")
 
 
@@ -334,10 +331,6 @@ def stream_batch_word_count_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "batch-words")
     src = os.path.join(root, "source")
     lines = spark.read.schema("line string").parquet(table_path(base, "basket_lines"))
-    for i in range(3):
-        lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i).coalesce(1).write.parquet(
-            os.path.join(src, f"part-{i}"))
-    stream = file_stream(spark, src, "line string")
     sink = BatchFolderSink(os.path.join(root, "counts"))
 
     def count_words(batch: DataFrame, batch_id: int) -> None:
@@ -345,7 +338,10 @@ def stream_batch_word_count_job(spark: SparkSession, base: str) -> DataFrame:
         sink(words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
              .select(F.lit(batch_id).cast("long").alias("batch"), "word", "n"), batch_id)
 
-    run_available(_start(stream, count_words, os.path.join(root, "checkpoint"), mode="append"))
+    slices = [lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i) for i in range(3)]
+    replay_slices(slices, src, lambda: run_available(_start(
+        file_stream(spark, src, "line string"), count_words, os.path.join(root, "checkpoint"),
+        mode="append")))
     return sink.read(spark, "batch bigint, word string, n bigint").select("batch", "word", "n")
 
 
@@ -354,24 +350,29 @@ def stream_running_count_job(spark: SparkSession, base: str, text: str = "good")
     root = scratch_path(spark, "running-items")
     src = os.path.join(root, "source")
     lines = spark.read.schema("line string").parquet(table_path(base, "basket_lines"))
-    for i in range(3):
-        lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i).coalesce(1).write.parquet(
-            os.path.join(src, f"part-{i}"))
-    baskets = parse_baskets(file_stream(spark, src, "line string"), with_id=False)
-    items = baskets.select(F.explode("items").alias("item")).where(F.col("item").contains(text))
-    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     sink = CompleteSnapshotSink(os.path.join(root, "table"))
-    run_available(_start(counts, sink, os.path.join(root, "checkpoint"), mode="complete"))
+
+    def run() -> None:
+        baskets = parse_baskets(file_stream(spark, src, "line string"), with_id=False)
+        items = baskets.select(F.explode("items").alias("item")).where(F.col("item").contains(text))
+        counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+        run_available(_start(counts, sink, os.path.join(root, "checkpoint"), mode="complete"))
+
+    slices = [lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i) for i in range(3)]
+    replay_slices(slices, src, run)
     return sink.read_latest(spark, "item string, baskets bigint").select("item", "baskets")
 
 
 def stream_latest_value_sink_job(spark: SparkSession, base: str) -> DataFrame:
     """Latest running view count per URL kept in a key-value table (one value per key)."""
     source, checkpoint, table = _dirs(spark, "latest-values")
-    stage_parts(_feed(spark, base), source, 3, "ts")
-    counts = _views_stream(spark, source).groupBy("url").agg(F.count(F.lit(1)).alias("value"))
     sink = KeyedUpdateSink(table, ["url"])
-    run_available(_start(counts, sink, checkpoint))
+
+    def run() -> None:
+        counts = _views_stream(spark, source).groupBy("url").agg(F.count(F.lit(1)).alias("value"))
+        run_available(_start(counts, sink, checkpoint))
+
+    replay_parts(_feed(spark, base), source, 3, "ts", run)
     return sink.read_current(spark, "url string, value bigint").select(
         F.col("url").alias("key"), "value")
 
