@@ -10,6 +10,7 @@ goes to a fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +98,27 @@ def nation_save_modes(nation: DataFrame, folder: str) -> DataFrame:
 def customer_table_columns(customer: DataFrame, location: str, database: str = "retail",
                            table: str = "customer_copy") -> DataFrame:
     """Save the table as a managed table in a database stored at ``location``, then
-    list its columns from the catalog (name, type, position) and drop the table."""
+    list its columns from the catalog (name, type, position) and drop the table.
+
+    The table name gets a suffix unique to this run, so no existing table is replaced;
+    the database is dropped only when this call created it.
+    """
     spark = customer.sparkSession
+    created = not spark.catalog.databaseExists(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    name = f"{database}.{table}"
-    customer.write.mode("overwrite").saveAsTable(name)
-    cols = spark.catalog.listColumns(table, database)
-    listing = spark.createDataFrame(
-        [(c.name, c.dataType, i) for i, c in enumerate(cols)],
-        "column_name string, data_type string, position int")
-    rows = spark.table(name).count()
-    spark.sql(f"DROP TABLE {name}")
+    name = f"{table}_{uuid.uuid4().hex[:12]}"
+    qualified = f"{database}.{name}"
+    try:
+        customer.write.saveAsTable(qualified)
+        cols = spark.catalog.listColumns(name, database)
+        listing = spark.createDataFrame(
+            [(c.name, c.dataType, i) for i, c in enumerate(cols)],
+            "column_name string, data_type string, position int")
+        rows = spark.table(qualified).count()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if created:
+            spark.sql(f"DROP DATABASE IF EXISTS {database}")
     return listing.withColumn("table_rows", F.lit(rows).cast("long"))
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -386,19 +387,21 @@ def bucketed_trip_table(trips: DataFrame, location: str, database: str = "taxi",
                         table: str = "clean_trips", buckets: int = 16) -> DataFrame:
     """Save trips as a managed table hash-bucketed by licence, read it back, then drop it.
 
-    The rows read back are checkpointed before the table and database are dropped, so the
-    returned DataFrame outlives them.
+    The table name gets a suffix unique to this run, so no existing table is replaced;
+    the database is dropped only when this call created it. The rows read back are
+    checkpointed before the table is dropped, so the returned DataFrame outlives it.
     """
     spark = trips.sparkSession
-    qualified = f"{database}.{table}"
+    qualified = f"{database}.{table}_{uuid.uuid4().hex[:12]}"
+    created = not spark.catalog.databaseExists(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     try:
-        trips.write.mode("overwrite").bucketBy(buckets, "license").sortBy("license") \
-            .saveAsTable(qualified)
+        trips.write.bucketBy(buckets, "license").sortBy("license").saveAsTable(qualified)
         back = spark.read.table(qualified).checkpoint(eager=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+        if created:
+            spark.sql(f"DROP DATABASE IF EXISTS {database}")
     return back
 
 
