@@ -30,7 +30,7 @@ def write_by_bucket(df: DataFrame, bucket_col: str, path: str, fmt: str = "parqu
     on the bucket, so one bucket holding a large share of the rows is still written by
     many tasks.
     """
-    df.write.mode("overwrite").partitionBy(bucket_col).format(fmt).save(path)
+    df.write.mode("errorifexists").partitionBy(bucket_col).format(fmt).save(path)
 
 
 def hash_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:

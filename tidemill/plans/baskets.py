@@ -164,16 +164,16 @@ def basket_report(lines: DataFrame, out_dir: str, min_support: float = 0.01,
     n = baskets.count()
     itemsets = frequent_itemsets(baskets, min_support, n)
     rules = association_rules(itemsets, n, min_confidence)
-    spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(os.path.join(out_dir, "count"))
     itemsets.select(F.concat(F.array_join("items", sep), F.lit("\t"),
                              F.col("support_count").cast("string")).alias("value")) \
-        .write.mode("overwrite").text(os.path.join(out_dir, "itemsets"))
+        .write.mode("errorifexists").text(os.path.join(out_dir, "itemsets"))
     line = F.concat(F.lit("["), F.array_join("antecedent", sep), F.lit("] => "),
                     F.array_join("consequent", sep), F.lit("\t("),
                     fixed_decimals(F.col("_count_s"), F.lit(n)), F.lit(", "),
                     fixed_decimals(F.col("_count_s"), F.col("_count_a")), F.lit(")"))
-    rules.select(line.alias("value")).write.mode("overwrite").text(os.path.join(out_dir, "rules"))
+    rules.select(line.alias("value")).write.mode("errorifexists").text(os.path.join(out_dir, "rules"))
     return spark.read.text(os.path.join(out_dir, "rules")).select(F.col("value").alias("line"))
 
 

@@ -286,19 +286,19 @@ def clickstream_etl(lines: DataFrame, cookie_labels: DataFrame, domain_labels: D
                     out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, int]:
     """Raw log lines to two Parquet tables under ``out_dir``: ``events`` and ``sessions``.
 
-    Both are overwritten on rerun. Returns the labelled sessions read back from storage
+    ``out_dir`` must not hold them yet. Returns the labelled sessions read back from storage
     and the session count, observed while the sessions are written (no extra pass).
     """
     spark = lines.sparkSession
     events = parse_click_log(lines)
     events_path = os.path.join(out_dir, "events")
     sessions_path = os.path.join(out_dir, "sessions")
-    events.write.mode("overwrite").parquet(events_path)
+    events.write.mode("errorifexists").parquet(events_path)
     stored_events = spark.read.parquet(events_path)
     sessions = session_labels(session_summary(sessionize_gap(stored_events, gap_seconds)),
                               domain_labels, cookie_labels)
     obs = Observation("sessions")
-    sessions.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(sessions_path)
+    sessions.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(sessions_path)
     return spark.read.parquet(sessions_path), int(obs.get["n"])
 
 

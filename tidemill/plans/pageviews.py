@@ -135,7 +135,7 @@ def stratified_exact_sample(df: DataFrame, key: str, fractions: dict, seed: int,
 
 def write_partitioned(views: DataFrame, path: str, by: str = "status") -> None:
     """Write views as Parquet, one folder per value of ``by``."""
-    views.write.mode("overwrite").partitionBy(by).parquet(path)
+    views.write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partition(spark: SparkSession, path: str, by: str, value) -> DataFrame:

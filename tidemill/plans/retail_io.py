@@ -26,7 +26,7 @@ CSV_NULL = "\\N"
 
 def write_json_lines(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """JSON lines, times as ``JSON_TIME_FORMAT``, compressed; null fields are left out."""
-    df.write.mode("overwrite").option("compression", compression) \
+    df.write.mode("errorifexists").option("compression", compression) \
         .option("timestampFormat", JSON_TIME_FORMAT).option("timestampNTZFormat", JSON_TIME_FORMAT) \
         .json(path)
 
@@ -41,7 +41,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_delimited(df: DataFrame, path: str, sep: str = "|", compression: str = "gzip") -> None:
     """Delimited text with a header, ``CSV_NULL`` for nulls and quoted fields as needed;
     spaces around values are kept."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep) \
+    df.write.mode("errorifexists").option("header", True).option("sep", sep) \
         .option("nullValue", CSV_NULL).option("compression", compression) \
         .option("timestampFormat", CSV_TIME_FORMAT).option("timestampNTZFormat", CSV_TIME_FORMAT) \
         .option("escapeQuotes", True).option("emptyValue", '""') \
@@ -66,22 +66,24 @@ def orders_csv_roundtrip(orders: DataFrame, folder: str) -> DataFrame:
 
 
 def part_orc_roundtrip(part: DataFrame, folder: str) -> DataFrame:
-    part.write.mode("overwrite").option("compression", "zstd").orc(folder)
+    part.write.mode("errorifexists").option("compression", "zstd").orc(folder)
     return part.sparkSession.read.orc(folder)
 
 
 def nation_name_text_roundtrip(nation: DataFrame, folder: str) -> DataFrame:
     """Nation names as plain text, one per line, read back as lines (null names are
     written as nothing and so come back as empty lines)."""
-    nation.select(F.coalesce("n_name", F.lit("")).alias("value")).write.mode("overwrite") \
+    nation.select(F.coalesce("n_name", F.lit("")).alias("value")).write.mode("errorifexists") \
         .option("compression", "gzip").text(folder)
     return nation.sparkSession.read.text(folder).withColumnRenamed("value", "n_name")
 
 
 def nation_save_modes(nation: DataFrame, folder: str) -> DataFrame:
-    """Write the table with each save mode in turn and read the folder back: overwrite
-    then append leaves two copies; ``ignore`` and ``errorifexists`` on an existing folder
+    """Write the table with each save mode in turn and read the folder back. The first
+    write creates ``folder`` (which must not exist); overwriting that output and then
+    appending leaves two copies; ``ignore`` and ``errorifexists`` on the existing folder
     change nothing (the latter raises, which is caught and checked)."""
+    nation.write.mode("errorifexists").parquet(folder)
     nation.write.mode("overwrite").parquet(folder)
     nation.write.mode("append").parquet(folder)
     nation.write.mode("ignore").parquet(folder)

@@ -182,7 +182,7 @@ def feature_collection_json(features: DataFrame) -> DataFrame:
 
 def write_feature_collection(features: DataFrame, path: str) -> None:
     """Write the features as one GeoJSON FeatureCollection file under ``path``."""
-    feature_collection_json(features).coalesce(1).write.mode("overwrite").text(path)
+    feature_collection_json(features).coalesce(1).write.mode("errorifexists").text(path)
 
 
 def zone_priority(features: DataFrame) -> DataFrame:
@@ -375,7 +375,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
 
 def write_trip_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as gzip CSV with a header; values keep commas, quotes and spaces."""
-    raw.write.mode("overwrite").options(**CSV_OPTIONS).option("compression", "gzip").csv(path)
+    raw.write.mode("errorifexists").options(**CSV_OPTIONS).option("compression", "gzip").csv(path)
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -489,10 +489,10 @@ def zone_idle_time_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole taxi job, with its quarantine and result written under a scratch folder."""
     out = scratch_path(spark, "taxi")
     raw = _raw(spark, base)
-    bad_trip_rows(raw).write.mode("overwrite").parquet(os.path.join(out, "bad_rows"))
+    bad_trip_rows(raw).write.mode("errorifexists").parquet(os.path.join(out, "bad_rows"))
     result = idle_time_by_zone(trip_idle_gaps(zone_lookup(clean_trips(parse_trips(raw)),
                                                           _zones(spark, base))))
-    result.write.mode("overwrite").parquet(os.path.join(out, "idle_time"))
+    result.write.mode("errorifexists").parquet(os.path.join(out, "idle_time"))
     return spark.read.parquet(os.path.join(out, "idle_time"))
 
 

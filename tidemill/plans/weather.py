@@ -141,9 +141,9 @@ def enrich_records(records: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def weather_etl(weather_lines: DataFrame, station_lines: DataFrame, out_path: str) -> DataFrame:
-    """The whole job: parse, enrich and write the 40-field table (overwriting a previous run)."""
+    """The whole job: parse, enrich and write the 40-field table to ``out_path``, which must not exist yet."""
     enriched = enrich_records(parse_weather_lines(weather_lines), parse_station_lines(station_lines))
-    enriched.write.mode("overwrite").parquet(out_path)
+    enriched.write.mode("errorifexists").parquet(out_path)
     return weather_lines.sparkSession.read.parquet(out_path)
 
 
