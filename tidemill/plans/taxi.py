@@ -61,7 +61,15 @@ def parse_trip_time(text: Column) -> Column:
     return F.when(text.rlike(TRIP_TIME_RE), F.try_to_timestamp(minutes_only, F.lit("y/M/d H:mm")))
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def _typed(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, each checked field's typed value as ``_v_<field>``, and
+    ``cause``: the first non-empty field that does not read (null when all read).
+
+    The typed values come out of a one-row ``inline`` generator. Filters on them cannot
+    be pushed below a generator, so each field is parsed once per row; without it,
+    Catalyst would substitute the parsing expressions into every later condition and
+    re-run the regular expressions for each. The generator stays in generated code.
+    """
     typed = {
         "pickup_datetime": parse_trip_time(F.col("pickup_datetime")),
         "dropoff_datetime": parse_trip_time(F.col("dropoff_datetime")),
@@ -70,11 +78,12 @@ def _typed(raw: DataFrame) -> DataFrame:
         "dropoff_longitude": strict_double(F.col("dropoff_longitude")),
         "dropoff_latitude": strict_double(F.col("dropoff_latitude")),
     }
-    bad = [F.when(F.col(c).isNotNull() & (F.col(c) != "") & typed[c].isNull(), F.lit(c))
+    cols = list(dict.fromkeys(keep + CHECKED_FIELDS))
+    once = raw.select(F.inline(F.array(F.struct(
+        *[F.col(c) for c in cols], *[v.alias(f"_v_{k}") for k, v in typed.items()]))))
+    bad = [F.when(F.col(c).isNotNull() & (F.col(c) != "") & F.col(f"_v_{c}").isNull(), F.lit(c))
            for c in CHECKED_FIELDS]
-    return raw.select(*[F.col(c) for c in raw.columns],
-                      *[v.alias(f"_v_{k}") for k, v in typed.items()],
-                      F.coalesce(*bad).alias("cause"))
+    return once.withColumn("cause", F.coalesce(*bad))
 
 
 def parse_trips(raw: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def parse_trips(raw: DataFrame) -> DataFrame:
     Null or empty fields give nulls and the row is kept; a row with any non-empty but
     unreadable field is left out (see ``bad_trip_rows``).
     """
-    typed = _typed(raw).where(F.col("cause").isNull())
+    typed = _typed(raw, ["hack_license"]).where(F.col("cause").isNull())
     return typed.select(
         F.col("hack_license").alias("license"),
         F.col("_v_pickup_datetime").alias("pickup_time"),
@@ -98,7 +107,7 @@ def parse_trips(raw: DataFrame) -> DataFrame:
 def bad_trip_rows(raw: DataFrame) -> DataFrame:
     """Quarantine: every input row that ``parse_trips`` leaves out, as written, with ``cause``
     naming its first unreadable field."""
-    return _typed(raw).where(F.col("cause").isNotNull()).select(*RAW_COLUMNS, "cause")
+    return _typed(raw, RAW_COLUMNS).where(F.col("cause").isNotNull()).select(*RAW_COLUMNS, "cause")
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
