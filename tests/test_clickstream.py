@@ -123,3 +123,11 @@ def test_approx_daily_visitors_within_bound(spark, sf001):
         F.count_distinct("cookie").alias("n")).collect()}
     for r in C.approx_daily_visitors(ev, 0.05).collect():
         assert abs(r.visitors - exact[r.day]) <= 0.15 * exact[r.day]
+
+
+def test_parsers_split_each_line_once(spark, sf0001):
+    """The parsed plan holds one split per line, not one per later condition."""
+    from tidemill.plans import pageviews as P
+    for df in (C.click_log_parse_job(spark, sf0001), P.pageview_parse_job(spark, sf0001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("split(") == 1

@@ -26,6 +26,7 @@ from ..functions.text import is_blank, url_host
 from ..operators.broadcast import broadcast_if_small
 from ..operators.ordered import gap_session_start
 from ..operators.partitioning import url_bucket
+from ..operators.projection import evaluate_once
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
 
@@ -50,21 +51,15 @@ def parse_click_log(lines: DataFrame, line_col: str = "line",
     Only the given log types are kept, compared case-sensitively. Fields are not trimmed.
     """
     line = F.col(line_col)
-    parts = F.split(line, r"\|", -1)
-    parsed = (
-        lines.where(line.isNotNull() & ~is_blank(line) & ~line.startswith("#"))
-        .select(parts.alias("_p"))
-        .where(F.size("_p") == 5)
-        .select(
-            F.col("_p")[0].alias("log_type"),
-            F.when(F.col("_p")[1].rlike(LOG_TIME_RE),
-                   F.try_to_timestamp(F.col("_p")[1], F.lit("yyyy-MM-dd HH:mm:ss"))).alias("ts"),
-            F.col("_p")[2].alias("cookie"),
-            F.col("_p")[3].alias("ip"),
-            F.col("_p")[4].alias("url"),
-        )
-        .where(F.col("ts").isNotNull() & F.col("log_type").isin(*types))
-    )
+    kept = lines.where(line.isNotNull() & ~is_blank(line) & ~line.startswith("#"))
+    fields = evaluate_once(kept, {"_p": F.split(line, r"\|", -1)}).where(F.size("_p") == 5)
+    p = F.col("_p")
+    typed = evaluate_once(fields, {
+        "log_type": p[0],
+        "ts": F.when(p[1].rlike(LOG_TIME_RE), F.try_to_timestamp(p[1], F.lit("yyyy-MM-dd HH:mm:ss"))),
+        "cookie": p[2], "ip": p[3], "url": p[4],
+    })
+    parsed = typed.where(F.col("ts").isNotNull() & F.col("log_type").isin(*types))
     return parsed
 
 

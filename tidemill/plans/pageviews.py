@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strict_int
 from ..operators.broadcast import broadcast_if_small
 from ..operators.ordered import sorted_rank
+from ..operators.projection import evaluate_once
 from ..operators.windows import sliding_distinct, sliding_sums, tumbling_start
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
@@ -37,15 +38,13 @@ def parse_page_views(feed: DataFrame, line_col: str = "line", ts_col: str = "ts"
     last three must be base-10 integers within int range; other lines are dropped.
     """
     line = F.regexp_replace(F.col(line_col), "\r$", "")
-    parts = F.split(line, "[\t ]+", -1)
-    fields = feed.select(F.col(ts_col).alias("ts"), parts.alias("_p")).where(F.size("_p") == 4)
-    typed = fields.select(
-        "ts",
-        F.col("_p")[0].alias("url"),
-        strict_int(F.col("_p")[1]).alias("status"),
-        strict_int(F.col("_p")[2]).alias("zip_code"),
-        strict_int(F.col("_p")[3]).alias("user_id"),
-    )
+    fields = evaluate_once(feed, {"ts": F.col(ts_col), "_p": F.split(line, "[\t ]+", -1)}) \
+        .where(F.size("_p") == 4)
+    p = F.col("_p")
+    typed = evaluate_once(fields, {
+        "ts": F.col("ts"), "url": p[0], "status": strict_int(p[1]),
+        "zip_code": strict_int(p[2]), "user_id": strict_int(p[3]),
+    })
     return typed.where(F.col("status").isNotNull() & F.col("zip_code").isNotNull()
                        & F.col("user_id").isNotNull())
 
