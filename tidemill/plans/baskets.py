@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fixed_decimals, is_blank
 from ..operators.broadcast import broadcast_if_small
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources.tables import table_path
 
 
@@ -55,7 +55,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, n: int | None = No
     """Every non-empty itemset contained in at least ``ceil(min_support·N)`` baskets.
 
     MLlib's FP-growth computes its own threshold in floating point, so it is given a
-    support half a basket lower and the result is filtered on the exact count.
+    support half a basket lower and the result is filtered on the exact count. The mined
+    itemsets are checkpointed to the shared checkpoint folder: the model holds them as a
+    lazily recomputed result, and every consumer (the report, both sides of the rule
+    join) would otherwise mine the baskets again.
     """
     n = baskets.count() if n is None else n
     threshold = support_threshold(min_support, n)
@@ -63,8 +66,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, n: int | None = No
         return baskets.sparkSession.createDataFrame([], "items array<string>, support_count bigint")
     model = FPGrowth(itemsCol="items", minSupport=max(threshold - 0.5, 0.5) / n,
                      minConfidence=1.0).fit(baskets.select("items"))
+    checkpoint_root(baskets.sparkSession)
     return model.freqItemsets.where(F.col("freq") >= threshold).select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support_count"))
+        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support_count")) \
+        .checkpoint(eager=True)
 
 
 def bounded_itemsets(baskets: DataFrame, min_support: float = 0.0, max_size: int = 3,
@@ -74,10 +79,14 @@ def bounded_itemsets(baskets: DataFrame, min_support: float = 0.0, max_size: int
     Level by level: each basket's surviving k-itemsets carry the basket's items that sort
     after their last item; extending by one of those gives the (k+1)-itemsets, which are
     counted (with map-side partial counts) and kept above the threshold. Work per basket
-    is bounded by the number of its subsets up to ``max_size``.
+    is bounded by the number of its subsets up to ``max_size``. Each level's frontier and
+    counts are checkpointed to the shared checkpoint folder, so a level never recomputes
+    the levels before it, and the search stops at the first level with nothing frequent
+    (no larger itemset can then be frequent).
     """
     n = baskets.count() if n is None else n
     threshold = support_threshold(min_support, n)
+    checkpoint_root(baskets.sparkSession)
     frontier = baskets.select(F.explode("items").alias("_x"), "items").select(
         F.array("_x").alias("itemset"), F.filter("items", lambda y: y > F.col("_x")).alias("rest"))
     results = []
@@ -87,11 +96,14 @@ def bounded_itemsets(baskets: DataFrame, min_support: float = 0.0, max_size: int
                 F.concat("itemset", F.array("_x")).alias("itemset"),
                 F.filter("rest", lambda y: y > F.col("_x")).alias("rest"))
         counts = frontier.groupBy("itemset").agg(F.count(F.lit(1)).alias("support_count")) \
-            .where(F.col("support_count") >= threshold)
+            .where(F.col("support_count") >= threshold).checkpoint(eager=True)
         results.append(counts.select(F.col("itemset").alias("items"),
                                      F.lit(size).alias("size"), "support_count"))
-        if size < max_size and threshold > 1:
+        if size == max_size or counts.isEmpty():
+            break
+        if threshold > 1:
             frontier = frontier.join(broadcast_if_small(counts.select("itemset")), "itemset", "left_semi")
+        frontier = frontier.checkpoint(eager=True)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
