@@ -140,3 +140,28 @@ def test_device_quarantine_and_modes(spark):
     assert len(D.parse_device_lines_permissive(lines, mode="DROPMALFORMED").collect()) == 4
     with pytest.raises(Exception):
         D.parse_device_lines_permissive(lines, mode="FAILFAST").collect()
+
+
+def _python_pagerank(edges, iterations=9, damping=0.85):
+    links = sorted(set(edges))
+    out = {}
+    for s, _ in links:
+        out[s] = out.get(s, 0) + 1
+    ranks = {s: 1.0 for s in out}
+    for _ in range(iterations):
+        nxt = {}
+        for s, d in links:
+            if s in ranks:
+                nxt[d] = nxt.get(d, 0.0) + ranks[s] / out[s]
+        ranks = {v: (1 - damping) + damping * c for v, c in nxt.items()}
+    return ranks
+
+
+def test_pagerank_with_a_hub(spark):
+    # A made-up graph where vertex 0 links to most vertices: a hub that is salted.
+    edges = [(0, d) for d in range(1, 300)] + [(d, (d * 7) % 50) for d in range(1, 120)] + [(5, 0), (9, 0)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.vertex_id: r.rank for r in G.pagerank(df).collect()}
+    want = _python_pagerank(edges)
+    assert set(got) == set(want)
+    assert all(abs(got[v] - want[v]) < 1e-9 for v in want)

@@ -78,17 +78,35 @@ def pagerank(edges: DataFrame, iterations: int = 9, damping: float = 0.85,
     Every source starts at 1.0. Each step gives ``v`` the rank
     ``(1 − damping) + damping · Σ r(u)/out(u)`` over links u→v whose ``u`` has a rank. A
     vertex that nothing reaches drops out, and rank reaching a dead end is not passed on.
+
+    Links are partitioned once by (source, salt) and cached, so each step shuffles only the
+    ranks; the ranks are checkpointed every few steps to cut lineage.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.select("src", "dst").distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    links = links.join(out_deg, "src").repartition(n_parts, "src").cache()
+    # A hub is a source whose links alone would fill more than one partition. Fewer than
+    # n_parts sources can be hubs, so the hub list is small enough to broadcast. A hub's
+    # links are spread over n_parts salts (by destination) and its rank row is copied to
+    # every salt, so no task holds a hub's whole link list.
+    limit = max(1, links.count() // n_parts)
+    hubs = F.broadcast(out_deg.where(F.col("_out") > limit).select("src", F.lit(True).alias("_hub")))
+    links = links.join(out_deg, "src").join(hubs, "src", "left").select(
+        "src", "dst", "_out",
+        F.when(F.col("_hub"), F.pmod(F.xxhash64("dst"), F.lit(n_parts))).otherwise(F.lit(0))
+        .cast("long").alias("_salt"))
+    links = links.repartition(n_parts, "src", "_salt").cache()
     ranks = out_deg.select("src", F.lit(1.0).alias("rank"))
+    all_salts = F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))
     if checkpoint_every:
         checkpoint_root(spark)
     for i in range(1, iterations + 1):
-        contrib = links.join(ranks, "src").select(
+        salted = ranks.join(hubs, "src", "left").select(
+            "src", "rank",
+            F.explode(F.when(F.col("_hub"), all_salts).otherwise(F.array(F.lit(0).cast("long"))))
+            .alias("_salt"))
+        contrib = links.join(salted, ["src", "_salt"]).select(
             F.col("dst").alias("src"), (F.col("rank") / F.col("_out")).alias("_c"))
         ranks = contrib.groupBy("src").agg(
             (F.lit(1.0 - damping) + F.lit(damping) * F.sum("_c")).alias("rank"))
