@@ -268,8 +268,9 @@ def _peaks(cust: pd.DataFrame, supp: pd.DataFrame) -> pd.DataFrame:
 def nation_balance_peaks(customer: DataFrame, supplier: DataFrame) -> DataFrame:
     """Per nation key present on either side: customer and supplier counts and the sum of
     the largest customer balance and the largest supplier balance (null when a side has
-    none). Each side is reduced to one row per nation on the map side before the two are
-    co-grouped, so the Python function sees two one-row frames per nation."""
+    none); a null nation key is one group, on both sides. Each side is reduced to one row
+    per nation on the map side before the two are co-grouped, so the Python function sees
+    two one-row frames per nation."""
     c = customer.groupBy(F.col("c_nationkey").alias("k")).agg(
         F.max("c_acctbal").alias("peak"), F.count(F.lit(1)).alias("n"))
     s = supplier.groupBy(F.col("s_nationkey").alias("k")).agg(

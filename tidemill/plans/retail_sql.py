@@ -133,7 +133,7 @@ WITH c AS (SELECT c_nationkey AS k, max(c_acctbal) AS peak, count(*) AS n FROM c
      s AS (SELECT s_nationkey AS k, max(s_acctbal) AS peak, count(*) AS n FROM supplier GROUP BY 1)
 SELECT coalesce(c.k, s.k) AS nation_key, coalesce(c.n, 0) AS customers, coalesce(s.n, 0) AS suppliers,
        c.peak + s.peak AS peak_balance_sum
-FROM c FULL JOIN s ON c.k = s.k
+FROM c FULL JOIN s ON c.k IS NOT DISTINCT FROM s.k
 """
 
 PART_NAME_LENGTH_STATS_SQL = """
@@ -144,10 +144,10 @@ FROM part GROUP BY 1
 
 CUSTOMER_FIRST_LAST_ORDERS_SQL = """
 SELECT o_custkey, count(*) AS orders,
-       arg_min(o_orderkey, (o_orderdate, o_orderkey)) AS first_order,
-       arg_max(o_orderkey, (o_orderdate, o_orderkey)) AS last_order,
-       arg_min(o_totalprice, (o_orderdate, o_orderkey)) AS first_price,
-       arg_max(o_totalprice, (o_orderdate, o_orderkey)) AS last_price
+       arg_min_null(o_orderkey, (o_orderdate, o_orderkey)) AS first_order,
+       arg_max_null(o_orderkey, (o_orderdate, o_orderkey)) AS last_order,
+       arg_min_null(o_totalprice, (o_orderdate, o_orderkey)) AS first_price,
+       arg_max_null(o_totalprice, (o_orderdate, o_orderkey)) AS last_price
 FROM orders WHERE o_orderdate IS NOT NULL GROUP BY o_custkey
 """
 
