@@ -31,6 +31,11 @@ ORDER_STATUSES = ("F", "O", "P")
 URGENT = "1-URGENT"
 
 
+def _money(col: str) -> Column:
+    """An amount in cents as an exact decimal, so sums do not depend on summation order."""
+    return F.col(col).cast("decimal(18,2)")
+
+
 def _nations(nation: DataFrame) -> DataFrame:
     """One name per nation key (the least), so a repeated key never multiplies rows."""
     return nation.groupBy("n_nationkey").agg(F.min("n_name").alias("n_name"))
@@ -48,7 +53,7 @@ def customer_order_summary(customer: DataFrame, orders: DataFrame, nation: DataF
     Orders are aggregated per customer before the left join, so the join is one-to-one.
     """
     per_customer = orders.groupBy("o_custkey").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").alias("spend"),
+        F.count(F.lit(1)).alias("orders"), F.sum(_money("o_totalprice")).alias("spend"),
         F.max("o_orderdate").alias("last_order"))
     nations = broadcast_if_small(_nations(nation))
     joined = customer.join(per_customer, customer["c_custkey"] == per_customer["o_custkey"], "left") \
@@ -56,7 +61,7 @@ def customer_order_summary(customer: DataFrame, orders: DataFrame, nation: DataF
     return joined.select(
         "c_custkey", "c_name", F.coalesce("n_name", F.lit(unknown)).alias("nation"),
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        F.coalesce("spend", F.lit(0.0)).alias("spend"), "last_order")
+        F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend"), "last_order")
 
 
 def customers_without_orders(customer: DataFrame, orders: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def order_revenue(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """
     lines = lineitem.groupBy("l_orderkey").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("quantity"),
-        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"))
+        F.sum(_money("l_extendedprice") * (1 - _money("l_discount"))).alias("revenue"))
     return orders.join(lines, orders["o_orderkey"] == lines["l_orderkey"], "inner").select(
         "o_orderkey", "o_custkey", "o_orderdate", "lines", "quantity", "revenue")
 
@@ -126,7 +131,7 @@ def lineitem_yearly_rollup(lineitem: DataFrame) -> DataFrame:
     base = lineitem.select(F.year("l_shipdate").cast("string").alias("year"), "l_returnflag",
                            "l_extendedprice")
     agg = base.rollup("year", "l_returnflag").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("l_extendedprice").alias("gross"),
+        F.count(F.lit(1)).alias("lines"), F.sum(_money("l_extendedprice")).alias("gross"),
         F.grouping("year").alias("_gy"), F.grouping("l_returnflag").alias("_gf"))
     return agg.select(_label("year", F.col("_gy")).alias("year"),
                       _label("l_returnflag", F.col("_gf")).alias("returnflag"), "lines", "gross")

@@ -28,6 +28,6 @@ SELECT CASE WHEN o_totalprice IS NULL THEN NULL
             WHEN o_totalprice < 150000.0 THEN 'medium'
             WHEN o_totalprice < 300000.0 THEN 'large'
             ELSE 'huge' END AS band,
-       o_orderstatus, count(*) AS orders, sum(o_totalprice) AS total
+       o_orderstatus, count(*) AS orders, sum(CAST(o_totalprice AS DECIMAL(18,2))) AS total
 FROM orders GROUP BY 1, 2
 """

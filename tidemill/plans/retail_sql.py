@@ -1,12 +1,12 @@
 """Reference SQL (DuckDB) for the retail order jobs, over tables registered under their names."""
 
 CUSTOMER_ORDER_SUMMARY_SQL = """
-WITH pc AS (SELECT o_custkey, count(*) AS orders, sum(o_totalprice) AS spend,
+WITH pc AS (SELECT o_custkey, count(*) AS orders, sum(CAST(o_totalprice AS DECIMAL(18,2))) AS spend,
                    max(o_orderdate) AS last_order
             FROM orders GROUP BY o_custkey),
      n AS (SELECT n_nationkey, min(n_name) AS n_name FROM nation GROUP BY n_nationkey)
 SELECT c.c_custkey, c.c_name, coalesce(n.n_name, 'UNKNOWN') AS nation,
-       coalesce(pc.orders, 0) AS orders, coalesce(pc.spend, 0.0) AS spend, pc.last_order
+       coalesce(pc.orders, 0) AS orders, coalesce(pc.spend, 0) AS spend, pc.last_order
 FROM customer c
 LEFT JOIN pc ON c.c_custkey = pc.o_custkey
 LEFT JOIN n ON c.c_nationkey = n.n_nationkey
@@ -24,7 +24,7 @@ WHERE EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_ord
 
 ORDER_REVENUE_SQL = """
 WITH l AS (SELECT l_orderkey, count(*) AS lines, sum(l_quantity) AS quantity,
-                  sum(l_extendedprice * (1 - l_discount)) AS revenue
+                  sum(CAST(l_extendedprice AS DECIMAL(18,2)) * (1 - CAST(l_discount AS DECIMAL(18,2)))) AS revenue
            FROM lineitem GROUP BY l_orderkey)
 SELECT o_orderkey, o_custkey, o_orderdate, lines, quantity, revenue
 FROM orders JOIN l ON o_orderkey = l_orderkey
@@ -56,7 +56,7 @@ LINEITEM_YEARLY_ROLLUP_SQL = """
 WITH b AS (SELECT CAST(year(l_shipdate) AS VARCHAR) AS year, l_returnflag, l_extendedprice FROM lineitem)
 SELECT CASE WHEN grouping(year) = 1 THEN 'ALL' ELSE coalesce(year, 'UNKNOWN') END AS year,
        CASE WHEN grouping(l_returnflag) = 1 THEN 'ALL' ELSE coalesce(l_returnflag, 'UNKNOWN') END AS returnflag,
-       count(*) AS lines, sum(l_extendedprice) AS gross
+       count(*) AS lines, sum(CAST(l_extendedprice AS DECIMAL(18,2))) AS gross
 FROM b GROUP BY ROLLUP (year, l_returnflag)
 """
 
