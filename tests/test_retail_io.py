@@ -15,6 +15,9 @@ CASES = [
     ("part_orc_roundtrip", IO.part_orc_roundtrip_job, Q.PART_ORC_ROUNDTRIP_SQL),
     ("nation_name_text_roundtrip", IO.nation_name_text_roundtrip_job, Q.NATION_NAME_TEXT_ROUNDTRIP_SQL),
     ("nation_save_modes", IO.nation_save_modes_job, Q.NATION_SAVE_MODES_SQL),
+    ("orders_csv_strings", IO.orders_csv_strings_job, Q.ORDERS_CSV_STRINGS_SQL),
+    ("region_name_files", IO.region_name_files_job, Q.REGION_NAME_FILES_SQL),
+    ("orders_priority_counts_sql", IO.orders_priority_counts_sql_job, Q.ORDERS_PRIORITY_COUNTS_SQL_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_utc, scratch_path
+from ..session import checkpoint_root, ensure_utc, scratch_path
 from ..sources.tables import read_table
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -124,6 +124,48 @@ def customer_table_columns(customer: DataFrame, location: str, database: str = "
     return listing.withColumn("table_rows", F.lit(rows).cast("long"))
 
 
+def orders_csv_strings(orders: DataFrame) -> DataFrame:
+    """Each order rendered as one delimited text field and parsed back into typed columns
+    (CSV held in a column rather than in files), nulls marked by ``CSV_NULL``."""
+    opts = {"sep": "|", "nullValue": CSV_NULL, "timestampFormat": CSV_TIME_FORMAT,
+            "timestampNTZFormat": CSV_TIME_FORMAT}
+    text = orders.select(F.to_csv(F.struct(*orders.columns), opts).alias("csv"))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in orders.schema.fields)
+    return text.select(F.from_csv("csv", ddl, opts).alias("r")).select("r.*")
+
+
+def region_name_files(region: DataFrame, folder: str) -> DataFrame:
+    """Region names written as text, one folder per region key, then read back one row per
+    file (whole file as one value): each region key with its names, sorted. Rows with a
+    null key or name are not written."""
+    region.where(F.col("r_regionkey").isNotNull() & F.col("r_name").isNotNull()) \
+        .select("r_regionkey", F.col("r_name").alias("value")) \
+        .write.mode("errorifexists").partitionBy("r_regionkey").text(folder)
+    files = region.sparkSession.read.option("wholetext", True).text(folder) \
+        .select("r_regionkey", F.col("value").alias("content"))
+    lines = files.select("r_regionkey", F.explode(F.split(F.regexp_replace("content", "\n$", ""), "\n"))
+                         .alias("r_name"))
+    return lines.groupBy("r_regionkey").agg(F.sort_array(F.collect_list("r_name")).alias("names"))
+
+
+def orders_priority_counts_sql(orders: DataFrame) -> DataFrame:
+    """Orders and total per priority from SQL over a global temporary view. The result is
+    checkpointed to the shared checkpoint folder, and the view (named for this run) is
+    dropped before returning."""
+    spark = orders.sparkSession
+    checkpoint_root(spark)
+    view = f"orders_{uuid.uuid4().hex[:12]}"
+    orders.createGlobalTempView(view)
+    try:
+        out = spark.sql(f"""
+            SELECT o_orderpriority, count(*) AS orders,
+                   sum(CAST(o_totalprice AS DECIMAL(18,2))) AS total
+            FROM global_temp.{view} GROUP BY o_orderpriority""").checkpoint(eager=True)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return out
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, base, name)
@@ -152,3 +194,15 @@ def nation_save_modes_job(spark: SparkSession, base: str) -> DataFrame:
 def customer_table_columns_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "retail-db")
     return customer_table_columns(_t(spark, base, "customer"), os.path.join(root, "db"))
+
+
+def orders_csv_strings_job(spark: SparkSession, base: str) -> DataFrame:
+    return orders_csv_strings(_t(spark, base, "orders"))
+
+
+def region_name_files_job(spark: SparkSession, base: str) -> DataFrame:
+    return region_name_files(_t(spark, base, "region"), scratch_path(spark, "region-files"))
+
+
+def orders_priority_counts_sql_job(spark: SparkSession, base: str) -> DataFrame:
+    return orders_priority_counts_sql(_t(spark, base, "orders"))
