@@ -165,3 +165,12 @@ def test_pagerank_with_a_hub(spark):
     want = _python_pagerank(edges)
     assert set(got) == set(want)
     assert all(abs(got[v] - want[v]) < 1e-9 for v in want)
+
+
+def test_document_sentence_stats(spark):
+    # Made-up documents: two English sentences, one German sentence, an empty text, a null.
+    docs = spark.createDataFrame(
+        [(1, "en", "The cat sat. It was happy!"), (2, "de", "Das ist gut."), (3, "en", ""), (4, "en", None)],
+        "doc_id long, lang string, text string")
+    got = {r.doc_id: (r.sentences, r.words) for r in TX.document_sentence_stats(docs).collect()}
+    assert got == {1: (2, 6), 2: (1, 3), 3: (0, 0)}

@@ -40,3 +40,9 @@ def test_customer_table_columns(spark, sf001):
     want = duck(sf001).execute("DESCRIBE customer").fetchall()
     assert [r.column_name for r in got] == [w[0] for w in want]
     assert got[0].table_rows == duck(sf001).execute("SELECT count(*) FROM customer").fetchone()[0]
+
+
+def test_part_external_table_keeps_files(spark, sf001):
+    rows = IO.part_external_table_job(spark, sf001).collect()
+    n = duck(sf001).execute("SELECT count(*) FROM part").fetchone()[0]
+    assert len(rows) == n and rows[0].table_rows == n

@@ -166,6 +166,23 @@ def orders_priority_counts_sql(orders: DataFrame) -> DataFrame:
     return out
 
 
+def part_external_table(part: DataFrame, folder: str, database: str = "default",
+                        table: str = "part_files") -> DataFrame:
+    """Write parts as Parquet files under ``folder``, register an external table over
+    them (named for this run), read the table, then drop it: dropping an external table
+    keeps its files, which are read back directly and returned."""
+    spark = part.sparkSession
+    part.write.mode("errorifexists").parquet(folder)
+    name = f"{database}.{table}_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    try:
+        listed = spark.table(name).count()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    back = spark.read.parquet(folder)
+    return back.withColumn("table_rows", F.lit(listed).cast("long"))
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, base, name)
@@ -206,3 +223,7 @@ def region_name_files_job(spark: SparkSession, base: str) -> DataFrame:
 
 def orders_priority_counts_sql_job(spark: SparkSession, base: str) -> DataFrame:
     return orders_priority_counts_sql(_t(spark, base, "orders"))
+
+
+def part_external_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return part_external_table(_t(spark, base, "part"), scratch_path(spark, "part-files"))

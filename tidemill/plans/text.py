@@ -51,9 +51,25 @@ def top_words(docs: DataFrame, k: int = 10, text_col: str = "text") -> DataFrame
         .select("rank", "word", "n")
 
 
+def document_sentence_stats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
+                            lang_col: str = "lang") -> DataFrame:
+    """Per document: sentences and words found by the locale-aware sentence splitter
+    (``sentences``, using the document's language), over the whole text."""
+    lang = F.coalesce(F.col(lang_col), F.lit(""))
+    split = docs.where(F.col(text_col).isNotNull()).select(
+        id_col, lang_col, F.sentences(F.col(text_col), lang, F.lit("")).alias("_s"))
+    return split.select(
+        id_col, lang_col, F.size("_s").alias("sentences"),
+        F.aggregate("_s", F.lit(0), lambda acc, s: acc + F.size(s)).alias("words"))
+
+
 def word_count_job(spark: SparkSession, base: str) -> DataFrame:
     return word_count(read_table(spark, base, "documents").select("text"))
 
 
 def top_words_job(spark: SparkSession, base: str) -> DataFrame:
     return top_words(read_table(spark, base, "documents").select("text"), 10)
+
+
+def document_sentence_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    return document_sentence_stats(read_table(spark, base, "documents").select("doc_id", "lang", "text"))
