@@ -47,7 +47,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
-def test_reference_depth_is_enough(spark, sf001):
+def test_sql_level_depth_covers_the_deepest_itemset(spark, sf001):
     baskets = B.basket_parse_job(spark, sf001)
     deepest = B.frequent_itemsets(baskets, 0.01).agg(F.max(F.size("items"))).first()[0]
     assert deepest < BQ.FREQUENT_DEPTH

@@ -112,7 +112,7 @@ def customer_table_columns(customer: DataFrame, location: str, database: str = "
     qualified = f"{database}.{name}"
     try:
         customer.write.saveAsTable(qualified)
-        cols = spark.catalog.listColumns(name, database)
+        cols = spark.catalog.listColumns(qualified)
         listing = spark.createDataFrame(
             [(c.name, c.dataType, i) for i, c in enumerate(cols)],
             "column_name string, data_type string, position int")
