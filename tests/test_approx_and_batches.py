@@ -13,7 +13,6 @@ from tidemill.plans import graph as G
 from tidemill.plans import text_devices_sql as TQ
 from tidemill.plans import weather as W
 from tidemill.plans import weather_sql as WQ
-from tidemill.plans.baskets import parse_baskets
 from tidemill.streaming import jobs as S
 
 from .conftest import assert_same_rows, duck
