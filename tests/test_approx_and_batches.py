@@ -86,3 +86,16 @@ def test_pipe_rows_upper_cases_every_line(spark, sf001):
         expected.extend(upper.split("\n"))
     got = [r.line for r in G.pipe_rows_external_job(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_stream_preview_is_each_batch_first_rows(spark, sf001):
+    from tidemill.plans.pageviews import parse_page_views
+    from tidemill.streaming.replay import tag_parts
+    got = S.stream_preview_job(spark, sf001, parts=3, rows=10)
+    feed = spark.read.schema("ts timestamp, line string").parquet(f"{sf001}/page_views.parquet")
+    tagged = tag_parts(feed, 3, "ts")
+    for batch in range(3):
+        part = parse_page_views(tagged.where(F.col("_part") == batch).drop("_part"))
+        want = [tuple(r) for r in part.orderBy("ts", "url", "user_id").limit(10).collect()]
+        have = [tuple(r)[1:] for r in got.where(F.col("batch") == batch).orderBy("ts", "url", "user_id").collect()]
+        assert [w[:3] for w in have] == [w[:3] for w in want] and len(have) == len(want)

@@ -419,3 +419,22 @@ def stream_custom_source_job(spark: SparkSession, base: str, parts: int = 4) ->
     return KeyedUpdateSink(table, ["event_type"]).read_current(
         spark, "event_type string, events bigint, value_total double").select(
         "event_type", "events", "value_total")
+
+
+PREVIEW_SCHEMA = "batch bigint, ts timestamp, url string, status int, zip_code int, user_id int"
+
+
+def stream_preview_job(spark: SparkSession, base: str, parts: int = 3, rows: int = 10) -> DataFrame:
+    """The first ``rows`` parsed views of each micro-batch in (time, URL, user) order, as a
+    console preview would show them, kept per batch. Each batch's preview is a per-partition
+    top ``rows`` and a merge of those, never the whole batch in one task."""
+    source, checkpoint, table = _dirs(spark, "view-preview")
+    sink = BatchFolderSink(table)
+
+    def preview(batch: DataFrame, batch_id: int) -> None:
+        first = batch.orderBy("ts", "url", "user_id").limit(rows)
+        sink(first.select(F.lit(batch_id).cast("long").alias("batch"), *VIEW_COLUMNS), batch_id)
+
+    replay_parts(_feed(spark, base), source, parts, "ts", lambda: run_available(
+        _start(_views_stream(spark, source), preview, checkpoint, mode="append")))
+    return sink.read(spark, PREVIEW_SCHEMA).select("batch", *VIEW_COLUMNS)
