@@ -4,9 +4,9 @@ Distinct lines get a MinHash signature over character shingles. Bands of the sig
 similar lines together, the exact Jaccard similarity of their shingle sets decides, and the first
 line of each connected group stays. All of it is DataFrame functions.
 
-Lines that share a band are first compared with one of them, which connects most groups of near
-copies at the price of one comparison per line. Only what is still apart after that is compared
-with the rest of its band.
+Lines that share a band are first compared with one of them and then with a few more, which connects
+most groups of near copies at the price of a few comparisons per line. Only what is still apart
+after that is compared with all of its band.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
 #: Line ids are 8 bytes, so this many are a broadcast of at most some tens of megabytes.
 MOST_IDS = 1_000_000
+#: Shingles, of 8 bytes, that are broadcast at most.
+MOST_SHINGLES = 8_000_000
+#: Lines of a band with which all others are compared before what is left is compared in full.
+PROBES = 8
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -65,16 +69,43 @@ def signatures(lines: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those pairs ``(a, b)`` of line ids whose shingle sets have the wanted Jaccard similarity."""
+    """Those pairs ``(a, b)`` of line ids whose shingle sets have the wanted Jaccard similarity.
+
+    The shingles of a few lines are worked out once and broadcast. Many lines are joined as text,
+    which takes less room than their shingles. Pairs whose sets differ too much in size drop out first.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
-    ids = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    texts = (lines.select("id", "line").join(broadcast_if_small(stored(ids, "line-ids"), MOST_IDS), F.col("id") == F.col("wanted"))
-             .groupBy("id", "line").agg(F.count("*")).select("id", shingles("line").alias("set")))
-    texts = stored(texts, "line-shingles")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("set").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    ids = stored(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct(), "line-ids")
+    texts = lines.select("id", "line").join(broadcast_if_small(ids, MOST_IDS), F.col("id") == F.col("wanted"))
+    texts = stored(texts.groupBy("id", "line").agg(F.count("*")).select("id", "line", F.size(shingles("line")).alias("n")),
+                   "line-texts")
+    small = (texts.agg(F.sum("n")).first()[0] or 0) <= MOST_SHINGLES
+    if small:
+        texts = F.broadcast(stored(texts.select("id", "n", shingles("line").alias("line")), "line-shingles"))
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("n").alias("n_x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), F.col("n").alias("n_y")), "b"))
+    x, y = ("x", "y") if small else (shingles("x"), shingles("y"))
+    shared = F.size(F.array_intersect(x, y))
+    near_sizes = F.least("n_x", "n_y") >= SIMILARITY * F.greatest("n_x", "n_y")
+    return both.where(near_sizes).where(shared >= SIMILARITY * (F.col("n_x") + F.col("n_y") - shared)).select("a", "b")
+
+
+def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``band, id, own, main, n`` of bands that hold several groups; ``main`` is the largest of ``n`` lines."""
+    groups = connected_components(links)
+    named = members.join(groups, F.col("id") == F.col("vertex"), "left").select(
+        "band", "id", F.coalesce("component", "id").alias("own"))
+    sizes = stored(named.groupBy("band", "own").agg(F.count("*").alias("n")), "band-groups")
+    main = sizes.groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.sum("n").alias("n"),
+                                     F.count("*").alias("groups"))
+    return stored(named.join(main.where(F.col("groups") > 1).drop("groups"), "band"), "bands-apart")
+
+
+def between(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of lines of one band that are in different groups."""
+    left = left.select("band", F.col("id").alias("l"), F.col("own").alias("own_l"))
+    met = left.join(right, "band").where(F.col("own") != F.col("own_l"))
+    return met.select(F.least("l", "id").alias("a"), F.greatest("l", "id").alias("b")).distinct()
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
@@ -86,24 +117,15 @@ def line_groups(lines: DataFrame) -> DataFrame:
     members = stored(signed.join(broadcast_if_small(larger, MOST_IDS), "band"), "band-members")
     first = members.where(F.col("id") != F.col("centre")).select(F.col("centre").alias("a"), F.col("id").alias("b"))
     links = stored(similar(meetings.where(F.col("n") == 2).select("a", "b").union(first), lines), "line-links")
-    groups = connected_components(links)
 
-    named = members.join(groups, F.col("id") == F.col("vertex"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("own"))
-    named = stored(named, "band-groups")
-    apart = named.groupBy("band").agg(F.min("own").alias("least"), F.max("own").alias("most"))
-    apart = apart.where(F.col("least") != F.col("most")).select("band")
-    sizes = named.join(apart, "band").groupBy("band", "own").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("main"))
-    open_members = named.join(main, "band")
-    outside = open_members.where(F.col("own") != F.col("main")).select("band", F.col("id").alias("a"), F.col("own").alias("own_a"))
-    # pairs with the main group once, pairs of two outsiders from the smaller id
-    others = open_members.select("band", F.col("id").alias("b"), F.col("own").alias("own_b"), "main")
-    rest = outside.join(others, "band").where(
-        (F.col("own_a") != F.col("own_b")) & ((F.col("own_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-    compared = first.union(first.select("b", "a"))
-    more = similar(rest.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), lines)
-    return connected_components(links.union(more))
+    apart = still_apart(members.drop("centre"), links)
+    # about PROBES lines of each band, the same in all bands that they share
+    probes = apart.where(F.pmod(F.xxhash64("id"), F.greatest(F.floor(F.col("n") / PROBES), F.lit(1))) == 0)
+    links = stored(links.union(similar(between(probes, apart), lines)), "line-links")
+
+    apart = still_apart(members.drop("centre"), links)
+    rest = similar(between(apart.where(F.col("own") != F.col("main")), apart), lines)
+    return connected_components(links.union(rest))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
