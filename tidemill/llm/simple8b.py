@@ -25,10 +25,12 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     selector = np.full(n, len(COUNTS) - 1, dtype=np.uint8)
     for k in range(len(COUNTS) - 2, -1, -1):
         count, wide = int(COUNTS[k]), value >= (1 << (60 // int(COUNTS[k]))) - 1
-        if wide.all():
-            break
-        before = np.concatenate([[0], np.cumsum(wide), np.full(count, wide.sum())])
+        before = np.zeros(n + count + 1, dtype=np.int32)
+        np.cumsum(wide, out=before[1:n + 1])
+        before[n + 1:] = before[n]
         fits = before[count:count + n] == before[:n]
+        if not fits.any():  # then still more ids don't fit into a word either
+            break
         taken[fits], selector[fits] = count, k
     starts, at, steps = [], 0, taken.tolist()
     while at < n:
