@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regex for one base-10 integer with an optional minus sign and nothing else.
-INTEGER_RE = r"^-?[0-9]+$"
+INTEGER_RE = r"^-?[0-9]+\z"
 # Java regex for a plain decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. No spaces, no suffixes, no words.
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_(c) -> Column:

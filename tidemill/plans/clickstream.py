@@ -14,6 +14,7 @@ number of events), and aggregates use map-side partial aggregation.
 
 from __future__ import annotations
 
+import logging
 import os
 
 import numpy as np
@@ -27,7 +28,7 @@ from ..operators.broadcast import broadcast_if_small
 from ..operators.ordered import gap_session_start
 from ..operators.partitioning import url_bucket
 from ..operators.projection import evaluate_once
-from ..session import ensure_utc, scratch_path
+from ..session import ensure_utc, own_folder, scratch_path
 from ..sources.tables import read_table, table_path
 
 EVENT_COLUMNS = ["log_type", "ts", "cookie", "ip", "url"]
@@ -35,7 +36,7 @@ LOG_SCHEMA = "line string"
 SESSION_GAP_SECONDS = 1800
 KEPT_TYPES = ("pageview", "click")
 # Exactly yyyy-MM-dd HH:mm:ss, nothing before or after.
-LOG_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # ---------------------------------------------------------------------------------------
@@ -281,13 +282,15 @@ def clickstream_etl(lines: DataFrame, cookie_labels: DataFrame, domain_labels: D
                     out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, int]:
     """Raw log lines to two Parquet tables under ``out_dir``: ``events`` and ``sessions``.
 
-    ``out_dir`` must not hold them yet. Returns the labelled sessions read back from storage
-    and the session count, observed while the sessions are written (no extra pass).
+    Each run writes a folder of its own there, so a rerun replaces what readers get without
+    touching earlier files. Returns the labelled sessions read back from storage and the session
+    count, observed while the sessions are written (no extra pass).
     """
     spark = lines.sparkSession
     events = parse_click_log(lines)
-    events_path = os.path.join(out_dir, "events")
-    sessions_path = os.path.join(out_dir, "sessions")
+    run_dir = own_folder(out_dir)
+    events_path = os.path.join(run_dir, "events")
+    sessions_path = os.path.join(run_dir, "sessions")
     events.write.mode("errorifexists").parquet(events_path)
     stored_events = spark.read.parquet(events_path)
     sessions = session_labels(session_summary(sessionize_gap(stored_events, gap_seconds)),
@@ -331,9 +334,10 @@ def session_labels_job(spark: SparkSession, base: str) -> DataFrame:
 def clickstream_etl_job(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     lines = spark.read.schema(LOG_SCHEMA).parquet(table_path(base, "visit_log"))
-    sessions, _count = clickstream_etl(lines, read_table(spark, base, "cookie_labels"),
+    sessions, count = clickstream_etl(lines, read_table(spark, base, "cookie_labels"),
                                        read_table(spark, base, "domain_labels"),
                                        scratch_path(spark, "clickstream"))
+    logging.getLogger(__name__).info("%d sessions written", count)
     return sessions
 
 

@@ -37,7 +37,7 @@ def parse_page_views(feed: DataFrame, line_col: str = "line", ts_col: str = "ts"
     One trailing carriage return is removed. A line must have exactly four fields, and the
     last three must be base-10 integers within int range; other lines are dropped.
     """
-    line = F.regexp_replace(F.col(line_col), "\r$", "")
+    line = F.regexp_replace(F.col(line_col), "\r\\z", "")
     fields = evaluate_once(feed, {"ts": F.col(ts_col), "_p": F.split(line, "[\t ]+", -1)}) \
         .where(F.size("_p") == 4)
     p = F.col("_p")
@@ -178,7 +178,7 @@ def active_users_job(spark: SparkSession, base: str) -> DataFrame:
 
 def known_users_seen_job(spark: SparkSession, base: str) -> DataFrame:
     users = read_table(spark, base, "customer").select(
-        F.col("c_custkey").cast("int").alias("user_id"), F.col("c_name").alias("name"))
+        F.col("c_custkey").alias("user_id"), F.col("c_name").alias("name"))
     return known_users_seen(views_of(spark, base), users, 10, 1)
 
 

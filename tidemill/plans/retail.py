@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.statistics import correlation
 from ..operators.broadcast import broadcast_if_small, has_at_most
 from ..operators.ordered import next_row_in_key, ranks_in_group, sorted_rank
 from ..operators.partitioning import partition_profile
@@ -148,7 +149,7 @@ def lineitem_stats(lineitem: DataFrame) -> DataFrame:
         F.stddev_samp(q).alias("stddev_samp"), F.stddev_pop(q).alias("stddev_pop"),
         F.var_samp(q).alias("var_samp"), F.var_pop(q).alias("var_pop"),
         F.skewness(q).alias("skewness"), F.kurtosis(q).alias("kurtosis"),
-        F.corr(q, p).alias("corr"), F.covar_pop(q, p).alias("covar_pop"),
+        correlation(q, p).alias("corr"), F.covar_pop(q, p).alias("covar_pop"),
         F.covar_samp(q, p).alias("covar_samp"),
         F.percentile(q, F.lit(0.5)).alias("median_quantity"),
     )

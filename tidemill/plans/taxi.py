@@ -44,7 +44,7 @@ TRIP_COLUMNS = ["license", "pickup_time", "dropoff_time", "pickup_x", "pickup_y"
 CHECKED_FIELDS = ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
                   "dropoff_longitude", "dropoff_latitude"]
 # y/M/d H:mm with one- or two-digit month, day and hour, two-digit minutes, optional :ss.
-TRIP_TIME_RE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+TRIP_TIME_RE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z"
 NO_ZONE = "NA"
 MAX_ZONES = 100_000
 # Zone sets with at most this many polygon edges are written into the plan as literals.

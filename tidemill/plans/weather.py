@@ -19,9 +19,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.statistics import correlation
 from ..functions.text import is_blank, trim_ws
 from ..operators.broadcast import broadcast_if_small
-from ..session import ensure_utc, scratch_path
+from ..session import ensure_utc, own_folder, scratch_path
 from ..sources.tables import table_path
 
 RECORD_LENGTH = 138
@@ -141,10 +142,15 @@ def enrich_records(records: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def weather_etl(weather_lines: DataFrame, station_lines: DataFrame, out_path: str) -> DataFrame:
-    """The whole job: parse, enrich and write the 40-field table to ``out_path``, which must not exist yet."""
+    """The whole job: parse, enrich and write the 40-field table under ``out_path``.
+
+    Each run writes a folder of its own there and returns its table, so a rerun replaces what
+    readers get without touching earlier files.
+    """
     enriched = enrich_records(parse_weather_lines(weather_lines), parse_station_lines(station_lines))
-    enriched.write.mode("errorifexists").parquet(out_path)
-    return weather_lines.sparkSession.read.parquet(out_path)
+    run_path = own_folder(out_path)
+    enriched.write.parquet(run_path)
+    return weather_lines.sparkSession.read.parquet(run_path)
 
 
 # ---------------------------------------------------------------------------------------
@@ -180,7 +186,7 @@ def station_temperature_stats(records: DataFrame) -> DataFrame:
         F.var_samp("mean_temp").alias("var_samp"),
         F.skewness("mean_temp").alias("skewness"),
         F.kurtosis("mean_temp").alias("kurtosis"),
-        F.corr(F.when(dew_ok, F.col("mean_temp")), F.when(dew_ok, F.col("mean_dew_point")))
+        correlation(F.when(dew_ok, F.col("mean_temp")), F.when(dew_ok, F.col("mean_dew_point")))
         .alias("corr_dew_point"),
     )
 

@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemill-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -67,3 +69,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "tidemill", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def own_folder(path: str) -> str:
+    """A new folder name under ``path`` for one run of a job that writes there."""
+    return os.path.join(path, f"run-{uuid.uuid4().hex[:12]}")

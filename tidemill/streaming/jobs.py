@@ -33,7 +33,6 @@ from .replay import file_stream, replay_parts, replay_slices, run_available, sta
 from .sinks import BatchFolderSink, CompleteSnapshotSink, KeyedUpdateSink
 from .table_source import AppendOnlyParquetSource
 
-LATE_TOLERANCE = "2 hours"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -50,13 +49,13 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update", name: str
 # ---------------------------------------------------------------------------------------
 
 def pane_aggregates(views: DataFrame, keys: list[str], pane_seconds: int,
-                    measures: dict[str, Column], late: str = LATE_TOLERANCE) -> DataFrame:
+                    measures: dict[str, Column]) -> DataFrame:
     """Streaming per-pane sums of ``measures`` per key, kept in the state store.
 
-    The watermark lets state for panes older than ``late`` behind the newest event be
-    dropped; rows later than that are ignored.
+    Rows count however late they arrive, so state is kept for every pane: one row per pane
+    and key.
     """
-    panes = views.withWatermark("ts", late).groupBy(
+    panes = views.groupBy(
         F.window("ts", f"{pane_seconds} seconds").alias("_w"), *keys).agg(
         *[F.sum(m).alias(n) for n, m in measures.items()])
     return panes.select(F.col("_w.start").alias("pane_start"), *keys, *measures.keys())
@@ -74,7 +73,7 @@ def _views_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_pageview_monitor(spark: SparkSession, source: str, checkpoint: str, table: str) -> None:
     """One run of the live monitor: per-second view counts per URL, upserted into ``table``."""
-    counts = _views_stream(spark, source).withWatermark("ts", LATE_TOLERANCE).groupBy(
+    counts = _views_stream(spark, source).groupBy(
         F.window("ts", "1 second").alias("_w"), "url").agg(F.count(F.lit(1)).alias("views"))
     counts = counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                            "url", "views")
@@ -204,7 +203,7 @@ def running_view_count_processor(idle_ms: int = 30_000) -> StatefulProcessor:
 
 
 def running_view_counts(views: DataFrame, seeds: DataFrame, idle_seconds: int = 30,
-                        late: str = LATE_TOLERANCE) -> DataFrame:
+                        late: str = "2 hours") -> DataFrame:
     """Streaming per-user running counts seeded from ``seeds`` (``user_id``, ``seed``)."""
     spark = views.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)

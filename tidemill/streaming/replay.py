@@ -83,13 +83,10 @@ def table_stream(spark: SparkSession, base: str, name: str, schema) -> DataFrame
         .option("maxFilesPerTrigger", 1).parquet(base)
 
 
-def run_available(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query to process everything, then make sure it stopped."""
+def run_available(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has processed everything, however long it takes."""
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
-            raise TimeoutError(f"stream {query.name} did not finish within {timeout_s}s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     finally:
