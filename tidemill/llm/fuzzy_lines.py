@@ -87,7 +87,9 @@ def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     x, y = ("x", "y") if small else (shingles("x"), shingles("y"))
     shared = F.size(F.array_intersect(x, y))
     near_sizes = F.least("n_x", "n_y") >= SIMILARITY * F.greatest("n_x", "n_y")
-    return both.where(near_sizes).where(shared >= SIMILARITY * (F.col("n_x") + F.col("n_y") - shared)).select("a", "b")
+    # shared / (n_x + n_y - shared) >= SIMILARITY, with the costly term named once
+    alike = (1 + SIMILARITY) * shared >= SIMILARITY * (F.col("n_x") + F.col("n_y")) - 1e-9
+    return both.where(near_sizes).where(alike).select("a", "b")
 
 
 def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
