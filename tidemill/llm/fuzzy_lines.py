@@ -6,11 +6,15 @@ line of each connected group stays. All of it is DataFrame functions.
 
 Lines that share a band are first compared with one of them and then with a few more, which connects
 most groups of near copies at the price of a few comparisons per line. Only what is still apart
-after that is compared with all of its band.
+after that is compared with all of its band. Most comparisons end at a sketch of the shingle set,
+which proves that two sets differ too much without reading either line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +30,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
 #: Line ids are 8 bytes, so this many are a broadcast of at most some tens of megabytes.
 MOST_IDS = 1_000_000
-#: Shingles, of 8 bytes, that are broadcast at most.
-MOST_SHINGLES = 8_000_000
 #: Lines of a band with which all others are compared before what is left is compared in full.
 PROBES = 8
+#: A sketch is this many 64-bit numbers.
+SKETCH = [f"sketch_{i}" for i in range(8)]
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -40,9 +44,9 @@ def line_table(docs: DataFrame) -> DataFrame:
 
 
 def shingles(line: str | Column) -> Column:
-    """The distinct character shingles of a line, as hashes; a shorter line is its own shingle."""
+    """The distinct character shingles of a line, as hashes; a shorter line has none."""
     found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(found), lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
 def signed_shingles(line: str) -> Column:
@@ -51,82 +55,97 @@ def signed_shingles(line: str) -> Column:
     They are about a sixth of all and change with the line as all do. Lines in scripts without
     blanks have few word starts and use every shingle.
     """
-    starts = F.regexp_extract_all(line, F.lit(f"(?s)(?<!\\S)(?=(\\S.{{{SHINGLE - 1}}}))"), F.lit(1))
+    starts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(\\S.{{{SHINGLE - 1}}}))\\S++\\s*+"), F.lit(1))
     every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) > 25 * F.regexp_count(line, F.lit(r"\S+")), every).otherwise(starts)
+    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(F.length(line) > 25 * (blanks + 1), every).otherwise(starts)
 
 
 def signatures(lines: DataFrame) -> DataFrame:
     """``id`` and ``bands`` (hashes of groups of minimums) of every distinct line with shingles."""
-    distinct = lines.groupBy("line").agg(F.first("id").alias("id"))
-    rows = distinct.select("line", "id", F.explode(signed_shingles("line")).alias("s"))
-    rows = rows.select("line", "id", F.xxhash64("s").alias("h"))
+    rows = lines.select("id", F.explode(signed_shingles("line")).alias("s")).select("id", F.xxhash64("s").alias("h"))
     # each constant gives another order of the hashes, and so another random pick from the set
     picks = [F.min(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    least = rows.groupBy("line").agg(F.first("id").alias("id"), *picks)
     bands = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS))) for b in range(BANDS)]
-    return least.select("id", F.array(*bands).alias("bands"))
+    return rows.groupBy("id").agg(*picks).select("id", F.array(*bands).alias("bands"))
+
+
+def profiles(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, line, size`` and a sketch of the shingle set of the lines named in ``ids``.
+
+    Each shingle flips one bit of the sketch, so two sketches differ in at most as many bits as
+    there are shingles in only one of the two sets.
+    """
+    texts = lines.select("id", "line").join(broadcast_if_small(ids.select(F.col("id").alias("wanted")), MOST_IDS),
+                                            F.col("id") == F.col("wanted"), "left_semi")
+    texts = stored(texts.groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+    rows = texts.select("id", F.explode(shingles("line")).alias("h"))
+    flip, part = F.expr("shiftleft(1L, cast(h & 63 as int))"), F.shiftright("h", 6).bitwiseAND(len(SKETCH) - 1)
+    flips = [F.coalesce(F.bit_xor(F.when(part == i, flip)), F.lit(0)).alias(name) for i, name in enumerate(SKETCH)]
+    sketches = stored(rows.groupBy("id").agg(F.count("*").alias("size"), *flips), "line-sketches")
+    return texts.join(sketches, "id")
 
 
-def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those pairs ``(a, b)`` of line ids whose shingle sets have the wanted Jaccard similarity.
+def may_be_similar(x: str, y: str) -> Column:
+    """False only where sizes or sketches prove that the lines ``x`` and ``y`` are not similar.
 
-    The shingles of a few lines are worked out once and broadcast. Many lines are joined as text,
-    which takes less room than their shingles. Pairs whose sets differ too much in size drop out first.
+    Sets of the wanted similarity s share s of their union, so at most (1 - s) / (1 + s) of their
+    summed sizes is in only one of them.
     """
-    pairs = stored(pairs.distinct(), "line-pairs")
-    ids = stored(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct(), "line-ids")
-    texts = lines.select("id", "line").join(broadcast_if_small(ids, MOST_IDS), F.col("id") == F.col("wanted"))
-    texts = stored(texts.groupBy("id", "line").agg(F.count("*")).select("id", "line", F.size(shingles("line")).alias("n")),
-                   "line-texts")
-    small = (texts.agg(F.sum("n")).first()[0] or 0) <= MOST_SHINGLES
-    if small:
-        texts = F.broadcast(stored(texts.select("id", "n", shingles("line").alias("line")), "line-shingles"))
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("n").alias("n_x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), F.col("n").alias("n_y")), "b"))
-    x, y = ("x", "y") if small else (shingles("x"), shingles("y"))
-    shared = F.size(F.array_intersect(x, y))
-    near_sizes = F.least("n_x", "n_y") >= SIMILARITY * F.greatest("n_x", "n_y")
+    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
+    differing = reduce(add, (F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in SKETCH))
+    near_sizes = F.least(size_x, size_y) >= SIMILARITY * F.greatest(size_x, size_y) - 1e-9
+    return near_sizes & ((1 + SIMILARITY) * differing <= (1 - SIMILARITY) * (size_x + size_y) + 1e-9)
+
+
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs ``(a, b)`` of line ids whose shingle sets have the wanted Jaccard similarity."""
+    both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("size").alias("n_x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), F.col("size").alias("n_y")), "b"))
+    shared = F.size(F.array_intersect(shingles("x"), shingles("y")))
     # shared / (n_x + n_y - shared) >= SIMILARITY, with the costly term named once
     alike = (1 + SIMILARITY) * shared >= SIMILARITY * (F.col("n_x") + F.col("n_y")) - 1e-9
-    return both.where(near_sizes).where(alike).select("a", "b")
+    return both.where(alike).select("a", "b")
+
+
+def meeting(left: DataFrame, right: DataFrame, apart: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of lines that share a band and may be similar; ``apart``: of different groups only."""
+    met = (F.col("l.band") == F.col("r.band")) & (F.col("l.id") != F.col("r.id")) & may_be_similar("l", "r")
+    if apart:
+        met &= F.col("l.own") != F.col("r.own")
+    pairs = left.alias("l").join(right.alias("r"), met)
+    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
 
 
 def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``band, id, own, main, n`` of bands that hold several groups; ``main`` is the largest of ``n`` lines."""
+    """``members`` of bands that hold several groups, with ``own``, the band's largest group ``main`` and its lines ``n``."""
     groups = connected_components(links)
     named = members.join(groups, F.col("id") == F.col("vertex"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("own"))
-    sizes = stored(named.groupBy("band", "own").agg(F.count("*").alias("n")), "band-groups")
+        *members.columns, F.coalesce("component", "id").alias("own"))
+    sizes = named.groupBy("band", "own").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.sum("n").alias("n"),
                                      F.count("*").alias("groups"))
     return stored(named.join(main.where(F.col("groups") > 1).drop("groups"), "band"), "bands-apart")
 
 
-def between(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of lines of one band that are in different groups."""
-    left = left.select("band", F.col("id").alias("l"), F.col("own").alias("own_l"))
-    met = left.join(right, "band").where(F.col("own") != F.col("own_l"))
-    return met.select(F.least("l", "id").alias("a"), F.greatest("l", "id").alias("b")).distinct()
-
-
 def line_groups(lines: DataFrame) -> DataFrame:
     """``(vertex, component)`` for all line ids that are similar to another line."""
     signed = stored(signatures(lines), "line-signatures").select("id", F.explode("bands").alias("band"))
-    meetings = signed.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
-    meetings = stored(meetings.where(F.col("n") > 1), "line-bands")
-    larger = meetings.where(F.col("n") > 2).select("band", F.col("a").alias("centre"))
-    members = stored(signed.join(broadcast_if_small(larger, MOST_IDS), "band"), "band-members")
-    first = members.where(F.col("id") != F.col("centre")).select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    links = stored(similar(meetings.where(F.col("n") == 2).select("a", "b").union(first), lines), "line-links")
-
-    apart = still_apart(members.drop("centre"), links)
+    bands = signed.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where(F.col("n") > 1)
+    members = stored(signed.join(bands.drop("n"), "band"), "band-members")
+    texts = profiles(lines, members.select("id").distinct())
+    members = stored(members.join(texts.drop("line"), "id"), "band-lines")
+    centres = members.where(F.col("id") == F.col("centre"))
+    members = members.drop("centre")
+    links = stored(similar(meeting(centres, members, apart=False), texts), "line-links")
+
+    apart = still_apart(members, links)
     # about PROBES lines of each band, the same in all bands that they share
     probes = apart.where(F.pmod(F.xxhash64("id"), F.greatest(F.floor(F.col("n") / PROBES), F.lit(1))) == 0)
-    links = stored(links.union(similar(between(probes, apart), lines)), "line-links")
+    links = stored(links.union(similar(meeting(probes, apart, apart=True), texts)), "line-links")
 
-    apart = still_apart(members.drop("centre"), links)
-    rest = similar(between(apart.where(F.col("own") != F.col("main")), apart), lines)
+    apart = still_apart(members, links)
+    rest = similar(meeting(apart.where(F.col("own") != F.col("main")), apart, apart=True), texts)
     return connected_components(links.union(rest))
 
 
