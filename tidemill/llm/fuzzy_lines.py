@@ -33,7 +33,7 @@ MOST_IDS = 1_000_000
 #: Lines of a band with which all others are compared before what is left is compared in full.
 PROBES = 8
 #: A sketch is this many 64-bit numbers.
-SKETCH = [f"sketch_{i}" for i in range(8)]
+SKETCH = [f"sketch_{i}" for i in range(16)]
 
 
 def line_table(docs: DataFrame) -> DataFrame:
