@@ -231,3 +231,23 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     got = {r.doc_id: (r.text, r.n_removed) for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("", 1), 3: ("\nown line", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), 7: (rows[6][1], 0)}
     assert fuzzy_lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_sketches_reject_only_dissimilar_lines(spark):
+    r = np.random.default_rng(5)
+    lines = []
+    for _ in range(60):
+        words = prose(14, 40).split()
+        for at in r.choice(40, r.integers(0, 9), replace=False):
+            words[at] = "changed"
+        lines.append(" ".join(words))
+    lines = sorted({*lines, prose(15, 40), "a" * 500})
+    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    known = fuzzy_lines.profiles(frame, frame.select("id"))
+    passed = known.alias("x").join(known.alias("y"), (F.col("x.id") < F.col("y.id")) & fuzzy_lines.may_be_similar("x", "y"))
+    passed = passed.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    found = {tuple(p) for p in fuzzy_lines.similar(passed, known).collect()}
+    sets = [{line[i:i + 8] for i in range(len(line) - 7)} for line in lines]
+    pairs = [(a, b) for b in range(len(lines)) for a in range(b)]
+    assert found == {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert 0 < len(found) <= passed.count() < len(pairs)
