@@ -154,6 +154,23 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("long_id", [0, 1, 2])
+def test_mix_fills_what_a_long_document_leaves(spark, long_id):
+    rows = [(i, " ".join(["w"] * (10_000 if i == long_id else 10)), "a") for i in range(1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix_documents(docs).agg(F.sum(mixing.word_count())).first()[0] == 30_000
+
+
+def test_mix_ends_when_no_untaken_document_fits(spark):
+    sizes = [int(2 ** x) for x in np.random.default_rng(4).uniform(0, 12, 300)]
+    # without ids, documents are told apart by their texts
+    rows = [(None, f"w{i} " + "w " * (n - 1), "a") for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(r.text for r in mixing.mix_documents(docs).collect())
+    left = round(1.5 * sum(sizes)) - sum(n * len(text.split()) for text, n in taken.items())
+    assert 0 <= left < min(len(text.split()) for _, text, _ in rows if taken[text] < 2)
+
+
 def test_recurring_passages(docs, rows):
     words = {i: WORD.findall(text or "") for i, text, *_ in rows}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
