@@ -250,6 +250,21 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert fuzzy_lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_that_change_at_word_starts_meet(spark):
+    """Table and log rows made up for the test: one-digit fields that all change, and a long address."""
+    r = np.random.default_rng(6)
+    rows = []
+    for i in range(200):
+        address = "https://" + "".join(r.choice(list("abcdefghijklmnop"), 152))
+        first = r.integers(0, 5, 6)
+        rows += [(2 * i, " ".join(map(str, first)) + " " + address), (2 * i + 1, " ".join(map(str, first + 5)) + " " + address)]
+    signed = fuzzy_lines.signatures(spark.createDataFrame(rows, "id long, line string"))
+    bands = {row.id: set(row.bands) for row in signed.collect()}
+    assert sum(bool(bands[2 * i] & bands[2 * i + 1]) for i in range(200)) >= 0.98 * 200
+    docs = spark.createDataFrame(rows[:20], "doc_id long, text string")
+    assert fuzzy_lines.drop_repeated_lines(docs).agg(F.sum("n_removed")).first()[0] == 10
+
+
 def test_sketches_reject_only_dissimilar_lines(spark):
     r = np.random.default_rng(5)
     lines = []

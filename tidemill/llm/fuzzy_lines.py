@@ -43,27 +43,19 @@ def line_table(docs: DataFrame) -> DataFrame:
     return lines.withColumn("id", F.xxhash64("line"))
 
 
-def shingles(line: str | Column) -> Column:
-    """The distinct character shingles of a line, as hashes; a shorter line has none."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
-
+def cut(line: str | Column) -> Column:
+    """The character shingles of a line, one from each place; a shorter line has none."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
 
-def signed_shingles(line: str) -> Column:
-    """The shingles that a signature is made of: those where a word starts.
 
-    They are about a sixth of all and change with the line as all do. Lines in scripts without
-    blanks have few word starts and use every shingle.
-    """
-    starts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(\\S.{{{SHINGLE - 1}}}))\\S++\\s*+"), F.lit(1))
-    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.when(F.length(line) > 25 * (blanks + 1), every).otherwise(starts)
+def shingles(line: str | Column) -> Column:
+    """The distinct character shingles of a line, as hashes."""
+    return F.array_distinct(F.transform(cut(line), lambda s: F.xxhash64(s)))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
     """``id`` and ``bands`` (hashes of groups of minimums) of every distinct line with shingles."""
-    rows = lines.select("id", F.explode(signed_shingles("line")).alias("s")).select("id", F.xxhash64("s").alias("h"))
+    rows = lines.select("id", F.explode(cut("line")).alias("s")).select("id", F.xxhash64("s").alias("h"))
     # each constant gives another order of the hashes, and so another random pick from the set
     picks = [F.min(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     bands = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS))) for b in range(BANDS)]
