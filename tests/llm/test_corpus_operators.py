@@ -238,6 +238,19 @@ def test_language_of_held_out_documents(spark, sf001):
     assert field.predict([None, "", "123 !"]) == (["und"] * 3, [0.0] * 3)
 
 
+def test_rare_language_is_learned(spark):
+    """Words made up for the test, from one alphabet for each language."""
+    r = np.random.default_rng(8)
+    letters = {"aa": "abcdefgh", "bb": "ijklmnop"}
+    langs = ["bb" if i % 100 == 0 else "aa" for i in range(10_000)]
+    rows = [(i, " ".join("".join(r.choice(list(letters[x]), 5)) for _ in range(12)), x) for i, x in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    field = language.fit_to_sample(docs, 40)
+    found = language.identify(docs, field).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
+    right = dict(found.groupBy("lang").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).collect())
+    assert right["aa"] > 0.95 and right["bb"] > 0.95
+
+
 def test_fuzzy_lines_keep_one_of_each_group(spark):
     base = prose(11, 60)
     near = base.replace(base.split()[20], "changed")

@@ -20,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.broadcast import broadcast_if_small
 from tidemill.sources.tables import read_table
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Rows of the weight table that character n-grams share by hash.
 NGRAM_ROWS = 2 ** 17
-#: Labelled documents that the model is fitted to, about; drawn by a hash of their key.
-SAMPLE = 3_000
+#: Labelled documents of each language that the model is fitted to, about; drawn by a hash of key and
+#: text. A language with fewer gives all it has.
+SAMPLE = 750
 #: Words that get a weight of their own if they occur this often in the sample.
 LEXICON_COUNT = 5
 SPLICE = 64
@@ -184,12 +186,16 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def fit_to_sample(docs: DataFrame, sample: int = SAMPLE) -> Field:
-    """Fit to about ``sample`` of the labelled documents outside the held-out fifth."""
-    labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample / max(labelled.count(), 1))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) < F.lit(int(share * 2 ** 30)))
+    """Fit to about ``sample`` labelled documents of each language outside the held-out fifth.
+
+    So a language is learned however small its share of the documents is.
+    """
+    labelled = docs.where(~F.coalesce(held_out(), F.lit(False)) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    shares = labelled.groupBy(F.col("lang").alias("label")).agg(F.least(F.lit(1.0), sample / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 ** 30))
+    drawn = labelled.join(broadcast_if_small(shares), (F.col("lang") == F.col("label")) & (place < F.col("share") * 2 ** 30))
     rows = drawn.select("doc_id", "text", "lang").collect()
-    rows.sort(key=lambda row: row["doc_id"])
+    rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"], row["text"]))
     if not rows:
         return Field([], {}, np.zeros((NGRAM_ROWS, 0)), np.zeros((0, 0)))
     return fit([row["text"] for row in rows], [row["lang"] for row in rows])
@@ -201,7 +207,7 @@ def identify(docs: DataFrame, field: Field, key: str = "doc_id", text: str = "te
     Texts that are null or have no letter get ``und`` and score 0, as does everything if the field was
     fitted to nothing. Repeated rows are all returned; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(  # its size is set by SAMPLE
+    shared = docs.sparkSession.sparkContext.broadcast(  # its size is set by SAMPLE and the number of languages
         (field.labels, field.lexicon, field.weights.astype(np.float32), field.transitions))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
