@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemill.llm import (fuzzy_lines, host_rules, jobs, language, mixing, packing, passages, piece_counts,
                           simhash, simple8b, token_files, vptree)
 from tidemill.llm.word_ids import WordIds
@@ -296,3 +297,13 @@ def test_sketches_reject_only_dissimilar_lines(spark):
     pairs = [(a, b) for b in range(len(lines)) for a in range(b)]
     assert found == {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     assert 0 < len(found) <= passed.count() < len(pairs)
+
+
+def test_pipeline_keeps_one_of_rows_with_the_same_id(spark):
+    texts = [prose(30 + i, 40) for i in range(30)]
+    rows = [(None if i % 10 == 0 else i, text, "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    judged = corpus_pipeline.quality(spark, docs, "")
+    assert judged.count() == 60
+    for stage in (corpus_pipeline.unique_lines, corpus_pipeline.unique_documents):
+        assert sorted(row.text for row in stage(spark, judged, "").collect()) == sorted(texts)

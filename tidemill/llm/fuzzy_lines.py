@@ -36,9 +36,9 @@ PROBES = 8
 SKETCH = [f"sketch_{i}" for i in range(16)]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
+def line_table(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``doc_id, place, line, id`` of every line with a visible character; ``id`` is a 64-bit hash."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = docs.select(F.col(key).alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("line", F.trim("line")).where(F.rlike("line", F.lit(r"\S")))
     return lines.withColumn("id", F.xxhash64("line"))
 
@@ -141,12 +141,12 @@ def line_groups(lines: DataFrame) -> DataFrame:
     return connected_components(links.union(rest))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``doc_id`` and the ``places`` (from 0) of its lines that repeat an earlier line.
 
     Of each group of equal or similar lines the one with the smallest document and place stays.
     """
-    lines = line_table(docs)
+    lines = line_table(docs, key)
     groups = line_groups(lines)
     places = stored(lines.select("doc_id", "place", "id"), "line-places")
     owners = places.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
@@ -159,15 +159,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return repeated.where(here != F.col("kept")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with all its columns, ``text`` without repeated lines, and ``n_lines`` and ``n_removed``.
 
     Blank lines stay where they are, and so do null texts. Lines are compared without the blanks at
-    their ends. Rows with the same ``doc_id`` are taken for one document: what goes from one goes from
+    their ends. Rows with the same ``key`` are taken for one document: what goes from one goes from
     all. An empty table gives an empty result.
     """
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("__doc"), F.col("places").alias("__places"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("__doc"), "left")
+    gone = repeated_lines(docs, key).select(F.col("doc_id").alias("__doc"), F.col("places").alias("__places"))
+    joined = docs.join(gone, F.col(key) == F.col("__doc"), "left")
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda line, place: ~F.array_contains("__places", place))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
