@@ -115,6 +115,25 @@ def test_packing_holds_every_token_once(docs, tokenizer_json, expected_ids):
     assert max(lengths) <= 4096 and sum(n < 4096 for n in lengths) <= 1
 
 
+def test_documents_of_a_topic_share_a_shard(spark):
+    r = np.random.default_rng(9)
+    common, rows = prose(20, 400).split(), []
+    for i in range(1000):  # 50 topics of 20 documents
+        own = prose(100 + i % 50, 5).split()
+        rows.append((i, " ".join([*r.choice(common, 60), *r.choice(own, 12), *prose(1000 + i, 5).split()])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = {row.doc_id: row.shard for row in packing.deal_documents(docs, 20_000).collect()}
+    assert len(shards) == 1000 and len(set(shards.values())) > 10
+    pairs = [shards[i] == shards[j] for i in range(1000) for j in range(i % 50, i, 50)]
+    assert np.mean(pairs) > 0.5
+
+
+def test_large_topics_are_split(spark):
+    docs = spark.createDataFrame([(1, prose(21, 50))] * 2000, "doc_id long, text string")
+    sizes = packing.deal_documents(docs, 20_000).groupBy("shard").count().collect()
+    assert sum(x["count"] for x in sizes) == 2000 and max(x["count"] for x in sizes) < 500
+
+
 def test_bm25_prefers_shared_words():
     texts = ["red fox runs", "blue sea", "red fox sleeps", "blue sky"]
     scores = packing.Bm25(texts).scores(0)

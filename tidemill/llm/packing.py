@@ -1,7 +1,7 @@
 """Packing related documents into token windows.
 
-Documents are dealt over shards by a hash of their key. Each shard has a BM25 index of its
-documents' words. A window starts with a seed document, the index returns the unused documents
+Documents are dealt over shards by the word that says most about them among those that other
+documents share, so related ones meet. Each shard has a BM25 index of its documents' words. A window starts with a seed document, the index returns the unused documents
 nearest to it, and these fill the window one after another. The document that no longer fits is
 cut: its first part closes the window and the rest seeds the next one. So every window of a shard
 is full but the last.
@@ -10,6 +10,7 @@ is full but the last.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.word_ids import WordIds
+from tidemill.operators.broadcast import broadcast_if_small
+from tidemill.operators.storage import stored
 from tidemill.sources.tables import read_table
 
 WINDOW = 4096
 #: Bytes of text in a shard, on average: what one task holds and searches at a time.
 SHARD_BYTES = 4_000_000
 K1, B = 1.2, 0.75
+#: Words are counted in 2^SLICE counters at a time, and in at most 2^MOST_COUNTERS, of one byte each.
+SLICE, MOST_COUNTERS = 16, 27
+#: Steps of a counter for each doubling of the documents.
+STEPS = 6
+#: Words of a document among which its topic is chosen.
+CHOICES = 4
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
@@ -92,6 +101,106 @@ def fill_windows(lengths: list[int], index: Bm25, window: int = WINDOW) -> list[
         sequence += 1
 
 
+def document_words(texts: pa.Array, counters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, counter and occurrences of each distinct word of each text, by document."""
+    words = pc.utf8_split_whitespace(texts.cast(pa.large_string()))
+    coded = words.values.dictionary_encode()
+    listed = coded.dictionary.to_numpy(zero_copy_only=False)
+    counter = (pd.util.hash_array(listed, categorize=False) % np.uint64(counters)).astype(np.int64)
+    doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+    pairs, counts = np.unique(doc * max(len(listed), 1) + coded.indices.to_numpy(), return_counts=True)
+    return pairs // max(len(listed), 1), counter[pairs % max(len(listed), 1)], counts
+
+
+def counter_table(counted: DataFrame, counters: int) -> np.ndarray:
+    """The sum of ``n`` for each ``counter``, as ``1 + STEPS * log2`` of it in one byte; 0 for none."""
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.bincount(group["counter"] % 2 ** SLICE, weights=group["n"], minlength=2 ** SLICE)
+        steps = np.where(total > 0, 1 + np.round(STEPS * np.log2(np.maximum(total, 1))), 0).astype(np.uint8)
+        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "steps": [steps.tobytes()]})
+
+    sliced = counted.select("counter", "n", F.shiftright("counter", SLICE).alias("slice"))
+    table = np.zeros(counters, dtype=np.uint8)
+    for part in sliced.groupBy("slice").applyInPandas(add, "slice long, steps binary").toLocalIterator():
+        table[part["slice"] << SLICE:(part["slice"] + 1) << SLICE] = np.frombuffer(part["steps"], np.uint8)
+    return table
+
+
+def document_frequencies(rows: DataFrame, counters: int) -> np.ndarray:
+    """In how many texts the words of each counter occur, as a ``counter_table``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, docs = np.unique(document_words(batch.column(0), counters)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(docs)], names=["counter", "n"])
+
+    return counter_table(rows.select("text").mapInArrow(count, "counter long, n long"), counters)
+
+
+def telling_words(texts: pa.Array, frequencies: np.ndarray, n: int) -> np.ndarray:
+    """For each text the counters of ``CHOICES`` words that say most about it and that others share; -1 for none.
+
+    Words weigh as in BM25, and less if only few documents share them, as these don't fill a window.
+    """
+    doc, counter, counts = document_words(texts, len(frequencies))
+    found = np.full((len(texts), CHOICES), -1)
+    steps = frequencies[counter]
+    doc, counter, counts, steps = (x[steps > 1] for x in (doc, counter, counts, steps))  # others find no document
+    if len(doc):
+        df = np.exp2((steps - 1.0) / STEPS)
+        weight = np.log(1 + np.maximum(n - df + 0.5, 0) / (df + 0.5)) * counts * (K1 + 1) / (counts + K1) * df / (df + 2)
+        first = np.flatnonzero(np.diff(doc, prepend=-1))
+        sizes = np.diff(np.append(first, len(doc)))
+        for choice in range(CHOICES):
+            best = (weight == np.repeat(np.maximum.reduceat(weight, first), sizes)) & (weight >= 0)
+            picked = np.maximum.reduceat(np.where(best, counter, -1), first)
+            found[doc[first], choice] = picked
+            weight[best & (counter == np.repeat(picked, sizes))] = -1
+    return found
+
+
+def choose_topics(words: np.ndarray, sizes: np.ndarray, shard_bytes: int) -> np.ndarray:
+    """For each row of ``words`` the one with the most text that fits in a shard, else the one with the least.
+
+    So documents that share several words settle on the same one.
+    """
+    size = np.where(words < 0, np.inf, np.exp2((sizes[words] - 1.0) / STEPS))
+    rank = np.where(size <= shard_bytes, size, -size)
+    best = rank == rank.max(axis=1, keepdims=True)
+    return np.where(best, words, -1).max(axis=1)
+
+
+def deal_documents(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``rows`` (``doc_id``, ``text``) with ``shard``: documents of a topic share one, unless they are too many for it."""
+    size, n = rows.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    shards = max(1, round((size or 0) / shard_bytes))
+    if shards == 1:
+        return rows.withColumn("shard", F.lit(0).cast("long"))
+    counters = 2 ** min(max(SLICE, int(size // 500).bit_length()), MOST_COUNTERS)
+    shared = rows.sparkSession.sparkContext.broadcast(document_frequencies(rows, counters))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = telling_words(batch.column(1), shared.value, n)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int64()))],
+                                             names=["doc_id", "text", "words"])
+
+    found = stored(rows.select("doc_id", "text").mapInArrow(find, "doc_id long, text string, words array<long>"), "document-words")
+    offered = found.select(F.explode("words").alias("counter"), F.octet_length("text").cast("long").alias("n")).where("counter >= 0")
+    sizes = rows.sparkSession.sparkContext.broadcast(
+        counter_table(offered.groupBy("counter").agg(F.sum("n").alias("n")), counters))
+
+    def choose(words: pd.Series) -> pd.Series:
+        return pd.Series(choose_topics(np.stack(words.to_numpy()), sizes.value, shard_bytes))
+
+    found = found.select("doc_id", "text", F.pandas_udf(choose, "long")("words").alias("topic"),
+                         F.monotonically_increasing_id().alias("row"))
+    # rows without a topic, and those of a large one, are dealt by their number
+    large = found.groupBy(F.col("topic").alias("t")).agg(F.ceil(F.sum(F.octet_length("text")) / shard_bytes).alias("parts"))
+    found = found.join(broadcast_if_small(large.where("parts > 1")), F.col("topic") == F.col("t"), "left")
+    part = F.when(F.col("topic") < 0, F.col("row")).otherwise(F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))))
+    return found.select("doc_id", "text", F.pmod(F.xxhash64("topic", part), F.lit(shards)).alias("shard"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: int = WINDOW,
                    with_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece of a document: where it starts, how long it is, and its place in a window.
@@ -103,9 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: in
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole.alias("text"))
-    size = docs.agg(F.sum(F.octet_length(whole))).first()[0] or 0
-    shards = max(1, round(size / SHARD_BYTES))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    rows = deal_documents(rows)
     state: dict = {}  # one encoder for all shards of a task
     end = np.array([end_id], dtype="<u4").tobytes()
 
