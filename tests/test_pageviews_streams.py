@@ -94,3 +94,18 @@ def test_known_users_keeps_at_most_ten(spark):
     out = P.known_users_seen(views, users, 10, 1).collect()
     assert len(out) == 10
     assert sorted(r.name for r in out) == sorted(r.name for r in out)[:10]
+
+
+def test_keyed_state_carries_counts_over_parts(spark, sf0001, monkeypatch):
+    batches = []
+    write = S.BatchFolderSink.__call__
+
+    def counted(self, batch, batch_id):
+        write(self, batch, batch_id)
+        batches.append(spark.read.parquet(f"{self.root}/batch_id={batch_id}").count())
+
+    monkeypatch.setattr(S.BatchFolderSink, "__call__", counted)
+    rows = spark.read.parquet(f"{sf0001}/page_views.parquet").count()
+    got = S.stream_keyed_state_job(spark, sf0001, part_rows=-(-rows // 3))
+    assert_same_rows(got, duck(sf0001), Q.RUNNING_VIEW_COUNTS_SQL)
+    assert max(batches) < 0.5 * rows

@@ -29,7 +29,7 @@ from ..plans.clickstream import LOG_SCHEMA, parse_click_log
 from ..plans.pageviews import FEED_SCHEMA, VIEW_COLUMNS, parse_page_views
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import table_path
-from .replay import file_stream, replay_parts, replay_slices, run_available, stage_parts
+from .replay import file_stream, replay_by_size, replay_parts, replay_slices, run_available, stage_parts
 from .sinks import BatchFolderSink, CompleteSnapshotSink, KeyedUpdateSink
 from .table_source import AppendOnlyParquetSource
 
@@ -133,6 +133,9 @@ def read_token_windows(spark: SparkSession, table: str, length: int = 600, slide
 # Keyed state: running view count per user with seeds and idle expiry
 # ---------------------------------------------------------------------------------------
 
+#: Views of all users that arrive together; one user's are held by one task.
+VIEWS_AT_ONCE = 1_000_000
+
 RUNNING_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("user_id", T.IntegerType()),
     T.StructField("url", T.StringType()), T.StructField("running_count", T.LongType())])
@@ -252,14 +255,21 @@ def stream_sliding_word_count_job(spark: SparkSession, base: str, parts: int = 3
     return read_token_windows(spark, table)
 
 
-def stream_keyed_state_job(spark: SparkSession, base: str) -> DataFrame:
-    """Seeded per-user running counts (user 1 starts at 100, user 2 at 50)."""
+def stream_keyed_state_job(spark: SparkSession, base: str, part_rows: int = VIEWS_AT_ONCE) -> DataFrame:
+    """Seeded per-user running counts (user 1 starts at 100, user 2 at 50).
+
+    The feed arrives in parts, and the state carries each user's count from one to the next, so a
+    task holds at most one part of a user's views.
+    """
     source, checkpoint, table = _dirs(spark, "running-views")
-    stage_parts(_feed(spark, base), source, 1, "ts")
     seeds = spark.createDataFrame([(1, 100), (2, 50)], "user_id int, seed bigint")
-    out = running_view_counts(_views_stream(spark, source), seeds)
     sink = BatchFolderSink(table)
-    run_available(_start(out, sink, checkpoint, mode="append"))
+
+    def run(part: str) -> None:
+        out = running_view_counts(_views_stream(spark, part), seeds)
+        run_available(_start(out, sink, checkpoint, mode="append"))
+
+    replay_by_size(_feed(spark, base), source, part_rows, "ts", run)
     return sink.read(spark, RUNNING_SCHEMA)
 
 

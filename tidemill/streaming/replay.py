@@ -59,6 +59,27 @@ def replay_parts(df: DataFrame, folder: str, parts: int, ts_col: str, run: Calla
         run()
 
 
+def replay_by_size(df: DataFrame, folder: str, part_rows: int, ts_col: str, run: Callable[[str], None]) -> None:
+    """Stage ``df`` in time-ordered parts of about ``part_rows`` rows and call ``run`` with each part's folder.
+
+    All parts are written in one pass, so their number may grow with the table. Rows of one time
+    stay together, and rows without a time come last.
+    """
+    micros = F.unix_micros(F.col(ts_col).cast("timestamp"))
+    parts = max(1, -(-df.count() // part_rows))
+    bounds: list[int] = []
+    if parts > 1:
+        shares = [i / parts for i in range(1, parts)]
+        bounds = sorted(set(df.agg(F.percentile_approx(micros, shares, max(10_000, 10 * parts))).first()[0] or []))
+    earlier = F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= micros) if bounds else F.array()
+    part = F.when(micros.isNull(), F.lit(len(bounds))).otherwise(F.size(earlier))
+    df.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
+    if df.isEmpty():
+        return
+    for row in df.sparkSession.read.parquet(folder).select("_part").distinct().orderBy("_part").collect():
+        run(os.path.join(folder, f"_part={row['_part']}"))
+
+
 def replay_slices(slices: list[DataFrame], folder: str, run: Callable[[], None]) -> None:
     """Stage each DataFrame of ``slices`` as its own sub-folder and run after each."""
     for i, part in enumerate(slices):
