@@ -1,4 +1,4 @@
-"""Computing expensive column expressions once per row.
+"""Projections: expensive column expressions computed once per row, and conforming to a declared record.
 
 Catalyst pushes a filter below the projection it follows and substitutes each projected
 alias by its expression. A parse (split, regular expression, JSON) that later filters
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def evaluate_once(df: DataFrame, named: dict[str, Column], keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -21,3 +22,13 @@ def evaluate_once(df: DataFrame, named: dict[str, Column], keep: list[str] | tup
     per row however many later expressions refer to it."""
     fields = [F.col(c) for c in keep] + [expr.alias(name) for name, expr in named.items()]
     return df.select(F.inline(F.array(F.struct(*fields))))
+
+
+def conform(df: DataFrame, record: StructType, prefix: str = "") -> DataFrame:
+    """``df`` as rows of ``record``: its columns are matched by name, after ``prefix``, never by position.
+
+    Fields that ``df`` lacks are null, and its further columns are left out. A value that does not fit the
+    field's type fails the job.
+    """
+    named = [F.col(c).alias(c.removeprefix(prefix)) for c in df.columns if c.startswith(prefix)]
+    return df.select(*named).to(record)

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from ..functions.statistics import correlation
 from ..functions.text import is_blank, trim_ws
+from ..operators.bootstrap import bootstrap_means
 from ..operators.broadcast import broadcast_if_small
 from ..session import ensure_utc, own_folder, scratch_path
+from ..sources.legacy_csv import read_legacy_csv, write_legacy_csv
 from ..sources.tables import table_path
 
 RECORD_LENGTH = 138
@@ -237,6 +239,31 @@ def temperature_percentiles(records: DataFrame, exact: bool = True, accuracy: in
                       F.col("_p")[2].alias("p90"))
 
 
+def temperature_bootstrap(records: DataFrame, resamples: int = 1000, confidence: float = 0.95) -> DataFrame:
+    """Mean daily mean temperature per year with a confidence range from resamples, sentinels excluded."""
+    means = bootstrap_means(_valid_mean(records), "year", "mean_temp", resamples, confidence)
+    return means.withColumnRenamed("mean", "mean_temp")
+
+
+def station_coverage(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every listed station with the number of days it reported and the first and last of them.
+
+    A right join keeps every row of the list: a station without records has 0 days, one that is listed
+    twice has two rows. Records are reduced to one row per station first.
+    """
+    reported = records.groupBy("station_id").agg(
+        F.count_distinct("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    listed = stations.select("station_id", "station_name", "station_end_time")
+    return reported.join(listed, "station_id", "right").select(
+        "station_id", "station_name", "station_end_time", F.coalesce("days", F.lit(0)).alias("days"), "first_day", "last_day")
+
+
+def station_legacy_csv(stations: DataFrame, folder: str) -> DataFrame:
+    """The station list as files for the older station register, and as that system would read them."""
+    write_legacy_csv(stations, folder, ["station list", "fields: " + ", ".join(stations.columns)])
+    return read_legacy_csv(stations.sparkSession, folder, stations.columns)
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a table folder
 # ---------------------------------------------------------------------------------------
@@ -298,3 +325,15 @@ def temperature_percentiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_temperature_percentiles_job(spark: SparkSession, base: str) -> DataFrame:
     return temperature_percentiles(_records(spark, base), exact=False, accuracy=1000)
+
+
+def temperature_bootstrap_job(spark: SparkSession, base: str) -> DataFrame:
+    return temperature_bootstrap(_records(spark, base))
+
+
+def station_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    return station_coverage(_records(spark, base), _stations(spark, base))
+
+
+def station_legacy_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    return station_legacy_csv(_stations(spark, base), scratch_path(spark, "station-exchange"))

@@ -4,7 +4,7 @@ The record cut is written out from the same fixed-width layout the job declares;
 lines are split with a quoted-CSV regular expression instead of a CSV reader.
 """
 
-from .weather import RECORD_LAYOUT, STATION_FIELDS, WEATHER_FLAGS, WEATHER_FLAGS_START
+from .weather import RECORD_LAYOUT, STATION_COLUMNS, STATION_FIELDS, WEATHER_FLAGS, WEATHER_FLAGS_START
 
 
 def _record_columns() -> str:
@@ -113,3 +113,17 @@ WEATHER_PARSE_SQL = WEATHER_RECORDS_SQL
 STATION_PARSE_SQL = STATION_ROWS_SQL
 WEATHER_ENRICH_SQL = WEATHER_ENRICHED_SQL
 WEATHER_ETL_SQL = WEATHER_ENRICHED_SQL
+
+STATION_COVERAGE_SQL = f"""
+SELECT s.station_id, s.station_name, s.station_end_time, count(DISTINCT r.day) AS days,
+       min(r.day) AS first_day, max(r.day) AS last_day
+FROM (SELECT *, row_number() OVER () AS n FROM ({STATION_ROWS_SQL})) s
+LEFT JOIN ({WEATHER_RECORDS_SQL}) r ON r.station_id = s.station_id
+GROUP BY s.n, s.station_id, s.station_name, s.station_end_time
+"""
+
+# Every character that ISO-8859-1 lacks becomes one question mark.
+STATION_LEGACY_CSV_SQL = f"""
+SELECT {", ".join(f"regexp_replace({c}, '[^\\x01-\\x{{ff}}]', '?', 'g') AS {c}" for c in STATION_COLUMNS)}
+FROM ({STATION_ROWS_SQL})
+"""
