@@ -166,7 +166,7 @@ def test_mean_aggregate_from_sql(spark, sf001):
     register_long_mean(spark, "long_mean")
     X.trip_seconds(X._raw(spark, sf001)).createOrReplaceTempView("trip_seconds")
     via_sql = {r.vendor_id: r.m for r in spark.sql(
-        "SELECT vendor_id, long_mean(value) AS m FROM trip_seconds GROUP BY vendor_id").collect()}
+        "SELECT vendor_id, long_mean(sum(value), count(value)) AS m FROM trip_seconds GROUP BY vendor_id").collect()}
     builtin = {r.vendor_id: r.m for r in X.trip_seconds(X._raw(spark, sf001)).groupBy("vendor_id")
                .agg(F.avg("value").alias("m")).collect()}
     assert via_sql.keys() == builtin.keys()

@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from ..functions.text import is_blank, url_host
 from ..operators.broadcast import broadcast_if_small
 from ..operators.ordered import gap_session_start
-from ..operators.partitioning import url_bucket
+from ..operators.partitioning import url_bucket, write_by_bucket
 from ..operators.projection import evaluate_once
-from ..session import ensure_utc, own_folder, scratch_path
+from ..operators.storage import publish
+from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
 
 EVENT_COLUMNS = ["log_type", "ts", "cookie", "ip", "url"]
@@ -279,25 +280,18 @@ def url_buckets(events: DataFrame, n: int = 8) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def clickstream_etl(lines: DataFrame, cookie_labels: DataFrame, domain_labels: DataFrame,
-                    out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, int]:
-    """Raw log lines to two Parquet tables under ``out_dir``: ``events`` and ``sessions``.
+                    out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, events_table: str = "click_events",
+                    sessions_table: str = "click_sessions") -> tuple[DataFrame, int]:
+    """Raw log lines to two published tables, events and labelled sessions, with their files under ``out_dir``.
 
-    Each run writes a folder of its own there, so a rerun replaces what readers get without
-    touching earlier files. Returns the labelled sessions read back from storage and the session
-    count, observed while the sessions are written (no extra pass).
+    A rerun replaces the rows of both tables. Returns the sessions read back from storage and their
+    number, observed while they are written (no extra pass).
     """
-    spark = lines.sparkSession
-    events = parse_click_log(lines)
-    run_dir = own_folder(out_dir)
-    events_path = os.path.join(run_dir, "events")
-    sessions_path = os.path.join(run_dir, "sessions")
-    events.write.mode("errorifexists").parquet(events_path)
-    stored_events = spark.read.parquet(events_path)
-    sessions = session_labels(session_summary(sessionize_gap(stored_events, gap_seconds)),
-                              domain_labels, cookie_labels)
-    obs = Observation("sessions")
-    sessions.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(sessions_path)
-    return spark.read.parquet(sessions_path), int(obs.get["n"])
+    events = publish(parse_click_log(lines), events_table, os.path.join(out_dir, "events"))
+    sessions = session_labels(session_summary(sessionize_gap(events, gap_seconds)), domain_labels, cookie_labels)
+    seen = Observation("sessions")
+    saved = publish(sessions.observe(seen, F.count(F.lit(1)).alias("n")), sessions_table, os.path.join(out_dir, "sessions"))
+    return saved, int(seen.get["n"])
 
 
 # ---------------------------------------------------------------------------------------
@@ -371,4 +365,7 @@ def approx_event_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_buckets_job(spark: SparkSession, base: str) -> DataFrame:
-    return url_buckets(_events(spark, base), 8)
+    """Each distinct URL with its bucket, read back from one folder per bucket."""
+    path = scratch_path(spark, "url-buckets")
+    write_by_bucket(url_buckets(_events(spark, base), 8), "bucket", path)
+    return spark.read.schema("url string, bucket int").parquet(path)

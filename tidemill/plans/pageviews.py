@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strict_int
 from ..operators.broadcast import broadcast_if_small
+from ..operators.lookup import look_up, save_for_lookup
 from ..operators.ordered import sorted_rank
 from ..operators.projection import evaluate_once
+from ..operators.storage import publish
+from ..operators.tally import tallied
 from ..operators.windows import sliding_distinct, sliding_sums, tumbling_start
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
@@ -147,6 +150,16 @@ def read_partition_folder(spark: SparkSession, path: str, by: str, value) -> Dat
     return spark.read.option("basePath", path).parquet(os.path.join(path, f"{by}={value}"))
 
 
+def save_with_status_tally(views: DataFrame, table: str, folder: str) -> DataFrame:
+    """Save views as the catalog table ``table``, replacing an earlier run's, and report the rows per status.
+
+    The report is counted in the pass that writes.
+    """
+    counted, tally = tallied(views, "status")
+    publish(counted, table, folder)
+    return views.sparkSession.createDataFrame(list(tally().items()), "status int, views bigint")
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a table folder
 # ---------------------------------------------------------------------------------------
@@ -205,7 +218,21 @@ def stratified_view_sample_job(spark: SparkSession, base: str) -> DataFrame:
 def partitioned_page_views_job(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "page-views-by-status")
     write_partitioned(views_of(spark, base), path, "status")
-    return read_partition(spark, path, "status", 404).select(*VIEW_COLUMNS)
+    found = read_partition(spark, path, "status", 404).select(*VIEW_COLUMNS)
+    if not found.isEmpty() and read_partition_folder(spark, path, "status", 404).count() != found.count():
+        raise RuntimeError("the folder and the filter differ")
+    return found
+
+
+def user_view_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """All views of user 1, from a table that answers such questions for any user."""
+    path = scratch_path(spark, "page-views-by-user")
+    save_for_lookup(views_of(spark, base), path, "user_id")
+    return look_up(spark, path, "user_id", 1)
+
+
+def pageview_status_tally_job(spark: SparkSession, base: str) -> DataFrame:
+    return save_with_status_tally(views_of(spark, base), "saved_page_views", scratch_path(spark, "saved-page-views"))
 
 
 def ceil_quota(fraction: float, n: int) -> int:

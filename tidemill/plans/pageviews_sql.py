@@ -123,3 +123,7 @@ WITH b AS (SELECT list_distinct(list_filter(
 i AS (SELECT unnest(items) AS item FROM b)
 SELECT item, count(*) AS baskets FROM i WHERE contains(item, 'good') GROUP BY item
 """
+
+USER_VIEWS_SQL = f"SELECT * FROM ({VIEWS_SQL}) WHERE user_id = 1"
+
+STATUS_TALLY_SQL = f"SELECT status, count(*) AS views FROM ({VIEWS_SQL}) GROUP BY status"

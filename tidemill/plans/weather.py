@@ -23,7 +23,8 @@ from ..functions.statistics import correlation
 from ..functions.text import is_blank, trim_ws
 from ..operators.bootstrap import bootstrap_means
 from ..operators.broadcast import broadcast_if_small
-from ..session import ensure_utc, own_folder, scratch_path
+from ..operators.storage import publish
+from ..session import ensure_utc, scratch_path
 from ..sources.legacy_csv import read_legacy_csv, write_legacy_csv
 from ..sources.tables import table_path
 
@@ -143,16 +144,14 @@ def enrich_records(records: DataFrame, stations: DataFrame) -> DataFrame:
     return records.join(st, "station_id", "left").select(*RECORD_COLUMNS, *STATION_FIELDS)
 
 
-def weather_etl(weather_lines: DataFrame, station_lines: DataFrame, out_path: str) -> DataFrame:
-    """The whole job: parse, enrich and write the 40-field table under ``out_path``.
+def weather_etl(weather_lines: DataFrame, station_lines: DataFrame, out_path: str,
+                table: str = "station_days") -> DataFrame:
+    """The whole job: parse, enrich and publish the 40-field ``table``, with its files under ``out_path``.
 
-    Each run writes a folder of its own there and returns its table, so a rerun replaces what
-    readers get without touching earlier files.
+    A rerun replaces the table's rows.
     """
     enriched = enrich_records(parse_weather_lines(weather_lines), parse_station_lines(station_lines))
-    run_path = own_folder(out_path)
-    enriched.write.parquet(run_path)
-    return weather_lines.sparkSession.read.parquet(run_path)
+    return publish(enriched, table, out_path)
 
 
 # ---------------------------------------------------------------------------------------
