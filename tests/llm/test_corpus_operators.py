@@ -59,7 +59,7 @@ def expected_ids(rows, tokenizer_json):
 
 def test_word_ids_equal_the_library(tokenizer_json):
     r = np.random.default_rng(3)
-    alphabet = list("aB .,'!\n\t12é́Σσ|<>가日İ")
+    alphabet = list("aB .,'!\n\t12é́Σσ|<>가日İI\u0307")
     texts = ["".join(r.choice(alphabet, r.integers(0, 40))) for _ in range(3000)]
     expected = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
     got = WordIds(tokenizer_json, max_words=50).encode(texts)

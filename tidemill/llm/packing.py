@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.llm.slices import text_slices
 from tidemill.llm.word_ids import WordIds
 from tidemill.operators.broadcast import broadcast_if_small
 from tidemill.operators.storage import stored
@@ -129,8 +130,8 @@ def counter_table(counted: DataFrame, counters: int) -> np.ndarray:
 def document_frequencies(rows: DataFrame, counters: int) -> np.ndarray:
     """In how many texts the words of each counter occur, as a ``counter_table``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, docs = np.unique(document_words(batch.column(0), counters)[1], return_counts=True)
+        for some in text_slices(batches):
+            found, docs = np.unique(document_words(some.column(0), counters)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(docs)], names=["counter", "n"])
 
     return counter_table(rows.select("text").mapInArrow(count, "counter long, n long"), counters)
@@ -179,9 +180,9 @@ def deal_documents(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     shared = rows.sparkSession.sparkContext.broadcast(document_frequencies(rows, counters))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = telling_words(batch.column(1), shared.value, n)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int64()))],
+        for some in text_slices(batches, 1):
+            found = telling_words(some.column(1), shared.value, n)
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(found.tolist(), pa.list_(pa.int64()))],
                                              names=["doc_id", "text", "words"])
 
     found = stored(rows.select("doc_id", "text").mapInArrow(find, "doc_id long, text string, words array<long>"), "document-words")

@@ -55,9 +55,11 @@ class WordIds:
         return out + self._encode(some) if some else out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, text in enumerate(texts) if WHOLE_TEXT_ONLY.search(text)]
+        plain = [normalize("NFC", text) for text in texts]  # which can make such a letter of two characters
+        whole = [i for i, text in enumerate(plain) if WHOLE_TEXT_ONLY.search(text)]
         direct = dict(zip(whole, _direct(self.tokenizer, [texts[i] for i in whole])))
-        plain = ["" if i in direct else normalize("NFC", text) for i, text in enumerate(texts)]
+        for i in whole:
+            plain[i] = ""
         words = pc.utf8_split_whitespace(pa.array(plain, pa.large_string()))
         numbered = words.values.dictionary_encode()
         lower = pc.utf8_lower(numbered.dictionary)
