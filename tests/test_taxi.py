@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,19 +98,50 @@ def test_zone_lookup_edges_holes_and_overlap(spark):
     assert areas["big"] == 96.0 and areas["tri"] == 12.5
 
 
-def test_zone_lookup_array_path_agrees_with_inline(spark, sf001, monkeypatch):
-    """The constant-array path for large zone sets gives the same boroughs as the inline one."""
-    trips = X.clean_trips(X.parse_trips(X._raw(spark, sf001)))
-    zones = X._zones(spark, sf001)
-    inline = rows_of_spark(X.zone_lookup(trips, zones))
-    monkeypatch.setattr(X, "INLINE_ZONE_EDGES", 0)
-    assert rows_of_spark(X.zone_lookup(trips, zones)) == inline
-    pts = spark.createDataFrame([(1.0, 1.0), (8.0, 8.0), (5.0, 5.0), (4.0, 5.0), (25.0, 22.0)],
-                                "dropoff_x double, dropoff_y double")
-    got = {(r.dropoff_x, r.dropoff_y): r.dropoff_borough
-           for r in X.zone_lookup(pts, X.zone_priority(X.geojson_features(_zones(spark)))).collect()}
-    assert got == {(1.0, 1.0): "Tri", (8.0, 8.0): "Big", (5.0, 5.0): "NA", (4.0, 5.0): "NA",
-                   (25.0, 22.0): "Far"}
+def contains(polygons, x, y):
+    """Brute force over all edges; a point on an edge is outside."""
+    def on(e):
+        (ax, ay), (bx, by) = e
+        return ((bx - ax) * (y - ay) == (by - ay) * (x - ax) and min(ax, bx) <= x <= max(ax, bx) and min(ay, by) <= y <= max(ay, by))
+
+    def inside(ring):
+        edges = list(zip(ring, ring[1:] + ring[:1]))
+        if any(map(on, edges)):
+            return None
+        return sum((a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0] for a, b in edges) % 2 == 1
+
+    return any(inside(p[0]) is True and all(inside(h) is False for h in p[1:]) for p in polygons)
+
+
+def test_grid_agrees_with_testing_every_zone(spark):
+    # Made-up stars with holes, over each other and down to the size of a cell, and points on their corners and edges.
+    r = np.random.default_rng(8)
+    zones = []
+    for k in range(12):
+        size, n = 10.0 ** r.uniform(-1, 1), int(r.integers(3, 60))
+        angle, far = np.sort(r.uniform(0, 2 * np.pi, n)), size * r.uniform(0.3, 1, n)
+        cx, cy = r.uniform(0, 20, 2)
+        star = np.round(np.stack([cx + far * np.cos(angle), cy + far * np.sin(angle)], axis=1), 2)
+        hole = np.round(np.array([cx, cy]) + 0.2 * (star - [cx, cy]), 2)
+        zones.append((k + 1, f"f{k}", f"b{k}", [[star.tolist(), hole.tolist()], [[[30.0 + k, 0.0], [31.0 + k, 0.0], [30.5 + k, 1.0]]]]))
+    zones.append((99, "none", "none", []))
+    corners = [tuple(p) for z in zones for poly in z[3] for ring in poly for p in ring]
+    middles = [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in zip(corners, corners[1:])]
+    points = [(float(x), float(y)) for x, y in np.round(r.uniform(-10, 45, (3000, 2)), 2)] + corners + middles
+    points += [(None, 1.0), (float("inf"), 1.0), (float("nan"), 2.0)]
+    table = spark.createDataFrame(points, "dropoff_x double, dropoff_y double").distinct()
+    prioritized = spark.createDataFrame(zones, "priority int, feature_id string, borough string, polygons array<array<array<array<double>>>>")
+    odd = {str((None, 1.0)), str((float("inf"), 1.0)), str((float("nan"), 2.0))}
+    for row in X.zone_lookup(table, prioritized).collect():
+        x, y, found = row
+        want = "NA" if str((x, y)) in odd else next((z[2] for z in zones if contains(z[3], x, y)), "NA")
+        assert found == want, (x, y)
+    near = {(r.dropoff_x, r.dropoff_y, r.feature_id): r.relation for r in X.point_zone_relation(table, prioritized, 0.5).collect()}
+    for x, y in set(points[:-3]):
+        for _, name, _, polygons in zones:
+            assert (near.get((x, y, name)) == "within") == contains(polygons, x, y)
+    assert all(near[x, y, z[1]] == "touches" for z in zones for poly in z[3] for ring in poly for x, y in ring)
+    assert X.zone_lookup(table, prioritized.limit(0)).select("dropoff_borough").distinct().collect() == [("NA",)]
 
 
 def test_point_zone_relation(spark):

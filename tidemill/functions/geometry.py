@@ -6,8 +6,11 @@ list of rings (the first the outer boundary, the rest holes), each ring a list o
 point equal to the first) or open; every edge from point i to point (i + 1) mod n is used,
 which for a closed ring adds only a zero-length edge.
 
-Everything here is a column expression built from ``aggregate``, ``exists``, ``forall``
-and ``transform``, so it runs inside generated code with no Python in the loop.
+Tests of points take edges instead: polygons of rings of ``struct(ax, ay, bx, by)``. A ring may leave
+out edges that no ray from the point to the right can meet.
+
+Everything here is a column expression built from ``aggregate``, ``exists`` and ``forall``, with no
+Python in the loop.
 """
 
 from __future__ import annotations
@@ -49,141 +52,56 @@ def zone_area(polygons: Column) -> Column:
     return F.aggregate(polygons, F.lit(0.0).cast("double"), lambda acc, p: acc + polygon_area(p))
 
 
-def _on_edge(ring: Column, px: Column, py: Column, i: Column) -> Column:
-    j = _next(ring, i)
-    ax, ay, bx, by = _pt(ring, i, 0), _pt(ring, i, 1), _pt(ring, j, 0), _pt(ring, j, 1)
+def on_edge(edge: Column, px: Column, py: Column) -> Column:
+    """True when the point lies on the edge."""
+    ax, ay, bx, by = edge["ax"], edge["ay"], edge["bx"], edge["by"]
     cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
     return ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
             & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
 
 
-def _crosses(ring: Column, px: Column, py: Column, i: Column) -> Column:
-    j = _next(ring, i)
-    ax, ay, bx, by = _pt(ring, i, 0), _pt(ring, i, 1), _pt(ring, j, 0), _pt(ring, j, 1)
-    straddles = (ay > py) != (by > py)
+def _crosses(edge: Column, px: Column, py: Column) -> Column:
+    ax, ay, bx, by = edge["ax"], edge["ay"], edge["bx"], edge["by"]
     x_at = (bx - ax) * (py - ay) / (by - ay) + ax
     # The division only runs when the edge straddles the ray, so by != ay.
-    return F.when(straddles, px < x_at).otherwise(F.lit(False))
-
-
-def on_ring(ring: Column, px: Column, py: Column) -> Column:
-    """True when the point lies on an edge of the ring."""
-    return F.exists(_edge_indices(ring), lambda i: _on_edge(ring, px, py, i))
+    return F.when((ay > py) != (by > py), px < x_at).otherwise(F.lit(False))
 
 
 def inside_ring(ring: Column, px: Column, py: Column) -> Column:
-    """Ray-casting parity test (points on the boundary give an arbitrary answer; test
-    ``on_ring`` first)."""
-    crossings = F.aggregate(_edge_indices(ring), F.lit(0),
-                            lambda acc, i: acc + F.when(_crosses(ring, px, py, i), 1).otherwise(0))
-    return F.pmod(crossings, F.lit(2)) == 1
+    """Ray-casting parity test; a point on the boundary gives an arbitrary answer."""
+    crossings = F.aggregate(ring, F.lit(0), lambda n, e: n + F.when(_crosses(e, px, py), 1).otherwise(0))
+    return crossings % 2 == 1
 
 
-def polygon_contains(poly: Column, px: Column, py: Column) -> Column:
-    """Strictly inside the outer ring, and neither inside nor on any hole."""
-    outer = F.element_at(poly, 1)
-    holes = F.slice(poly, 2, F.greatest(F.size(poly) - 1, F.lit(0)))
-    return (~on_ring(outer, px, py) & inside_ring(outer, px, py)
-            & F.forall(holes, lambda h: ~on_ring(h, px, py) & ~inside_ring(h, px, py)))
+def on_ring(ring: Column, px: Column, py: Column) -> Column:
+    return F.exists(ring, lambda e: on_edge(e, px, py))
+
 
+def edges_hold(polygons: Column, px: Column, py: Column) -> Column:
+    """One of the polygons contains the point: strictly inside its outer ring, neither inside nor on a hole."""
+    def holds(polygon: Column) -> Column:
+        holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(0)))
+        outer = polygon[0]
+        return (~on_ring(outer, px, py) & inside_ring(outer, px, py)
+                & F.forall(holes, lambda h: ~on_ring(h, px, py) & ~inside_ring(h, px, py)))
 
-def zone_contains(polygons: Column, px: Column, py: Column) -> Column:
-    """A zone contains a point when one of its polygons does; boundary points are outside."""
-    return F.exists(polygons, lambda p: polygon_contains(p, px, py))
+    return F.exists(polygons, holds)
 
 
-def zone_touches(polygons: Column, px: Column, py: Column) -> Column:
-    """The point lies on a boundary (outer ring or hole) of one of the zone's polygons."""
+def edges_touch(polygons: Column, px: Column, py: Column) -> Column:
+    """The point lies on a boundary (outer ring or hole) of one of the polygons."""
     return F.exists(polygons, lambda p: F.exists(p, lambda r: on_ring(r, px, py)))
 
 
-def _segment_distance(ring: Column, px: Column, py: Column, i: Column) -> Column:
-    j = _next(ring, i)
-    ax, ay, bx, by = _pt(ring, i, 0), _pt(ring, i, 1), _pt(ring, j, 0), _pt(ring, j, 1)
+def _edge_distance(edge: Column, px: Column, py: Column) -> Column:
+    ax, ay, bx, by = edge["ax"], edge["ay"], edge["bx"], edge["by"]
     dx, dy = bx - ax, by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / len2)))
+    length2 = dx * dx + dy * dy
+    t = F.when(length2 == 0, F.lit(0.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / length2)))
     return F.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
-def boundary_distance(polygons: Column, px: Column, py: Column) -> Column:
-    """Least planar distance from the point to any edge of any ring of the zone."""
-    big = F.lit(float("inf"))
-
-    def ring_min(acc, r):
-        return F.least(acc, F.aggregate(_edge_indices(r), big,
-                                        lambda a, i: F.least(a, _segment_distance(r, px, py, i))))
-
-    return F.aggregate(polygons, big, lambda acc, p: F.aggregate(p, acc, ring_min))
-
-
-def bounding_box(polygons: Column) -> Column:
-    """``struct(min_x, min_y, max_x, max_y)`` over all points of the zone."""
-    points = F.flatten(F.flatten(polygons))
-    xs = F.transform(points, lambda p: F.element_at(p, 1))
-    ys = F.transform(points, lambda p: F.element_at(p, 2))
-    return F.struct(F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
-                    F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
-
-
-# ---------------------------------------------------------------------------------------
-# The same tests with the zone's coordinates written into the expression
-# ---------------------------------------------------------------------------------------
-# For a small, fixed set of zones, each test below is SQL text of plain arithmetic on the
-# point's columns and literal coordinates: no arrays, no lambdas, so the whole lookup
-# stays in whole-stage generated code, and the text is parsed once on the JVM side. Each
-# formula is the one used above, term for term, so both forms agree on every point.
-
-def _num(v: float) -> str:
-    return f"({float(v)!r}D)"
-
-
-def _lit_edges(ring: list) -> list[tuple[str, str, str, str, float, float]]:
-    n = len(ring)
-    return [(_num(ring[i][0]), _num(ring[i][1]), _num(ring[(i + 1) % n][0]),
-             _num(ring[(i + 1) % n][1]), float(ring[i][1]), float(ring[(i + 1) % n][1]))
-            for i in range(n)]
-
-
-def literal_on_ring(ring: list, px: str, py: str) -> str:
-    """``on_ring`` as SQL for a ring given as a list of ``[x, y]`` points."""
-    terms = []
-    for ax, ay, bx, by, _, _ in _lit_edges(ring):
-        cross = f"(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}))"
-        terms.append(f"({cross} = 0 AND {px} >= least({ax}, {bx}) AND {px} <= greatest({ax}, {bx})"
-                     f" AND {py} >= least({ay}, {by}) AND {py} <= greatest({ay}, {by}))")
-    return "(" + (" OR ".join(terms) or "false") + ")"
-
-
-def literal_inside_ring(ring: list, px: str, py: str) -> str:
-    """``inside_ring`` as SQL for a ring given as a list of ``[x, y]`` points.
-
-    A horizontal edge can never straddle the ray, so it adds no term.
-    """
-    terms = []
-    for ax, ay, bx, by, ay_v, by_v in _lit_edges(ring):
-        if ay_v == by_v:
-            continue
-        x_at = f"(({bx} - {ax}) * ({py} - {ay}) / ({by} - {ay}) + {ax})"
-        terms.append(f"CASE WHEN ({ay} > {py}) <> ({by} > {py}) AND {px} < {x_at} THEN 1 ELSE 0 END")
-    return f"(pmod({' + '.join(terms) or '0'}, 2) = 1)"
-
-
-def literal_zone_contains(polygons: list, px: str, py: str) -> str:
-    """``zone_contains`` as SQL for a zone given as nested lists."""
-    parts = []
-    for poly in polygons:
-        outer, holes = poly[0], poly[1:]
-        cond = [f"NOT {literal_on_ring(outer, px, py)}", literal_inside_ring(outer, px, py)]
-        for h in holes:
-            cond += [f"NOT {literal_on_ring(h, px, py)}", f"NOT {literal_inside_ring(h, px, py)}"]
-        parts.append("(" + " AND ".join(cond) + ")")
-    return "(" + (" OR ".join(parts) or "false") + ")"
-
-
-def literal_box(polygons: list) -> tuple[float, float, float, float]:
-    """``(min_x, min_y, max_x, max_y)`` over all points of a zone given as nested lists."""
-    xs = [p[0] for poly in polygons for ring in poly for p in ring]
-    ys = [p[1] for poly in polygons for ring in poly for p in ring]
-    return min(xs), min(ys), max(xs), max(ys)
+def edges_distance(polygons: Column, px: Column, py: Column) -> Column:
+    """Least planar distance from the point to any edge."""
+    return F.aggregate(F.flatten(F.flatten(polygons)), F.lit(float("inf")), lambda d, e: F.least(d, _edge_distance(e, px, py)))

@@ -6,11 +6,9 @@ set of GeoJSON zones (first zone in priority order that strictly contains the po
 pairs each driver's consecutive trips and reports the idle time after a drop-off per
 borough.
 
-Zones are a small dimension. They are checked to be small and collected once; their
-coordinates are written into the plan as one CASE WHEN in priority order (a constant
-array for larger zone sets), and every trip tests only the zones whose bounding box
-holds its point, inside generated code: no shuffle, no Python, no join that multiplies
-trips.
+Zones are laid over a grid of cells (``tidemill.operators.zone_grid``). A trip finds the zones of
+its cell by an equality join, and only points in a cell on a zone's border are tested against
+edges, so the work per trip does not grow with the number of zones.
 
 A licence shared by many cars may hold a large share of all trips. Consecutive-trip
 pairing works in (licence, day) partitions and ranking within a licence aggregates
@@ -19,7 +17,6 @@ pairing works in (licence, day) partitions and ranking within a licence aggregat
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -30,7 +27,9 @@ from pyspark.sql import types as T
 from ..functions import geometry as G
 from ..functions.text import strict_double, strict_int
 from ..operators.ordered import next_row_in_key
+from ..operators.projection import evaluate_once
 from ..operators.udfs import LONG_MEAN, mergeable_aggregate, register_long_mean
+from ..operators.zone_grid import with_near_zones, zone_holds
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
 
@@ -46,9 +45,6 @@ CHECKED_FIELDS = ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pi
 # y/M/d H:mm with one- or two-digit month, day and hour, two-digit minutes, optional :ss.
 TRIP_TIME_RE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z"
 NO_ZONE = "NA"
-MAX_ZONES = 100_000
-# Zone sets with at most this many polygon edges are written into the plan as literals.
-INLINE_ZONE_EDGES = 2_000
 
 
 # ---------------------------------------------------------------------------------------
@@ -205,87 +201,19 @@ def zone_priority(features: DataFrame) -> DataFrame:
     return with_area.withColumn("priority", F.row_number().over(w).cast("int"))
 
 
-_ZONE_STRUCT = T.StructType([
-    T.StructField("priority", T.IntegerType()),
-    T.StructField("feature_id", T.StringType()),
-    T.StructField("borough_code", T.IntegerType()),
-    T.StructField("borough", T.StringType()),
-    T.StructField("polygons", T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))),
-    T.StructField("box", T.StructType([T.StructField(n, T.DoubleType()) for n in
-                                       ["min_x", "min_y", "max_x", "max_y"]])),
-])
-
-
-def zones_constant(prioritized: DataFrame, max_zones: int = MAX_ZONES) -> Column:
-    """All zones, sorted by priority, as one constant array column.
-
-    The zone count is checked first; the packed array is built by Spark and handed to the
-    plan as a single JSON literal, which the optimizer folds into a constant.
-    """
-    text = _zones_json(prioritized, max_zones)
-    return F.from_json(F.lit(text or "[]"), T.ArrayType(_ZONE_STRUCT))
-
-
-def _zones_json(prioritized: DataFrame, max_zones: int) -> str | None:
-    """All zones as one JSON array in priority order, after proving there are at most
-    ``max_zones`` of them; the count and the packing run as a single small job."""
-    packed = prioritized.select(F.struct(
-        "priority", "feature_id", "borough_code", "borough", "polygons",
-        G.bounding_box(F.col("polygons")).alias("box")).alias("z"))
-    row = packed.limit(max_zones + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.to_json(F.array_sort(F.collect_list("z"))).alias("j")).first()
-    if row["n"] > max_zones:
-        raise ValueError(f"more than {max_zones} zones; zone lookup expects a small zone table")
-    return row["j"]
-
-
-def _in_box(z: Column, x: Column, y: Column, margin: float = 0.0) -> Column:
-    return ((x >= z["box"]["min_x"] - margin) & (x <= z["box"]["max_x"] + margin)
-            & (y >= z["box"]["min_y"] - margin) & (y <= z["box"]["max_y"] + margin))
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _borough_case(zones: list[dict], x_col: str, y_col: str) -> Column:
-    """One CASE WHEN over the zones in priority order, coordinates written in as literals.
-
-    Each branch tests the zone's bounding box first, so a point pays for the exact test
-    only on the few zones whose box holds it.
-    """
-    x, y = f"`{x_col}`", f"`{y_col}`"
-    branches = []
-    for z in zones:
-        min_x, min_y, max_x, max_y = G.literal_box(z["polygons"])
-        hit = (f"{x} >= {min_x!r}D AND {x} <= {max_x!r}D AND {y} >= {min_y!r}D AND {y} <= {max_y!r}D"
-               f" AND {G.literal_zone_contains(z['polygons'], x, y)}")
-        label = "NULL" if z["borough"] is None else _sql_string(z["borough"])
-        branches.append(f"WHEN {hit} THEN {label}")
-    if not branches:
-        return F.lit(NO_ZONE)
-    return F.expr(f"CASE {' '.join(branches)} ELSE {_sql_string(NO_ZONE)} END")
-
-
 def zone_lookup(trips: DataFrame, prioritized: DataFrame, x_col: str = "dropoff_x",
                 y_col: str = "dropoff_y", out_col: str = "dropoff_borough") -> DataFrame:
     """Borough of the first zone in priority order that strictly contains each trip's point.
 
     'NA' when no zone does, including points in holes or on edges. One row per trip.
-    Up to ``INLINE_ZONE_EDGES`` polygon edges in all, the zones are written into the plan
-    as one generated CASE WHEN; larger zone sets are tested from a constant array.
     """
     x, y = F.col(x_col), F.col(y_col)
-    text = _zones_json(prioritized, MAX_ZONES)
-    zones = json.loads(text) if text else []
-    edges = sum(len(r) for z in zones for poly in z["polygons"] for r in poly)
-    if edges <= INLINE_ZONE_EDGES:
-        return trips.withColumn(out_col, _borough_case(zones, x_col, y_col))
-    consts = F.from_json(F.lit(text), T.ArrayType(_ZONE_STRUCT))
-    hits = F.filter(consts, lambda z: _in_box(z, x, y) & G.zone_contains(z["polygons"], x, y))
-    borough = F.coalesce(F.try_element_at(hits, F.lit(1))["borough"], F.lit(NO_ZONE))
-    return trips.withColumn(out_col, borough)
+    near = F.col("_zones")
+    first = F.get(F.filter(near, lambda z: zone_holds(z, x, y)), F.lit(0))
+    found = F.when(near.isNull(), None).when(near[0]["whole"], near[0]).otherwise(first)
+    placed = evaluate_once(with_near_zones(trips, prioritized, x_col, y_col), {"_zone": found}, keep=trips.columns)
+    borough = F.when(F.col("_zone").isNull(), NO_ZONE).otherwise(F.col("_zone.borough"))
+    return placed.select(*trips.columns, borough.alias(out_col))
 
 
 def point_zone_relation(trips: DataFrame, prioritized: DataFrame, max_distance: float = 0.01,
@@ -295,21 +223,17 @@ def point_zone_relation(trips: DataFrame, prioritized: DataFrame, max_distance:
     One row per (trip, nearby zone): planar distance to the zone (0 inside or on it) and
     the relation 'within' (strictly inside), 'touches' (on a boundary) or 'disjoint'.
     """
-    zones = zones_constant(prioritized)
     x, y = F.col(x_col), F.col(y_col)
-    near = F.filter(zones, lambda z: _in_box(z, x, y, max_distance))
-    rel = F.transform(near, lambda z: F.struct(
-        z["feature_id"].alias("feature_id"), z["borough"].alias("borough"),
-        F.when(G.zone_touches(z["polygons"], x, y), F.lit("touches"))
-         .when(G.zone_contains(z["polygons"], x, y), F.lit("within"))
-         .otherwise(F.lit("disjoint")).alias("relation"),
-        G.boundary_distance(z["polygons"], x, y).alias("_edge_distance")))
-    out = trips.where(x.isNotNull() & y.isNotNull()).select(
-        *trips.columns, F.explode(rel).alias("_r"))
-    dist = F.when(F.col("_r.relation") == "disjoint", F.col("_r._edge_distance")).otherwise(F.lit(0.0))
-    return out.select(*trips.columns, F.col("_r.feature_id").alias("feature_id"),
-                      F.col("_r.borough").alias("borough"), dist.alias("distance"),
-                      F.col("_r.relation").alias("relation")).where(F.col("distance") <= max_distance)
+    pairs = with_near_zones(trips, prioritized, x_col, y_col, max_distance).select(*trips.columns, F.explode("_zones").alias("_z"))
+    edges = F.col("_z.polygons")
+    relation = (F.when(F.col("_z.whole"), "within").when(G.edges_touch(edges, x, y), "touches")
+                .when(G.edges_hold(edges, x, y), "within").otherwise("disjoint"))
+    related = evaluate_once(pairs, {
+        "feature_id": F.col("_z.feature_id"), "borough": F.col("_z.borough"), "relation": relation,
+        "_edge_distance": F.when(~F.col("_z.whole"), G.edges_distance(edges, x, y))}, keep=trips.columns)
+    distance = F.when(F.col("relation") == "disjoint", F.col("_edge_distance")).otherwise(F.lit(0.0))
+    return related.select(*trips.columns, "feature_id", "borough", distance.alias("distance"), "relation") \
+        .where(F.col("distance") <= max_distance)
 
 
 # ---------------------------------------------------------------------------------------
