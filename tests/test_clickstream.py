@@ -23,6 +23,7 @@ CASES = [
     ("hourly_event_pivot", C.hourly_event_pivot_job, Q.HOURLY_EVENT_PIVOT_SQL),
     ("daily_session_rollup", C.daily_session_rollup_job, Q.DAILY_SESSION_ROLLUP_SQL),
     ("returning_cookies", C.returning_cookies_job, Q.RETURNING_COOKIES_SQL),
+    ("url_parameter_usage", C.url_parameter_usage_job, Q.URL_PARAMETER_USAGE_SQL),
 ]
 
 
@@ -131,3 +132,9 @@ def test_parsers_split_each_line_once(spark, sf0001):
     for df in (C.click_log_parse_job(spark, sf0001), P.pageview_parse_job(spark, sf0001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("split(") == 1
+
+
+def test_parameters_of_awkward_urls(spark):
+    urls = ["http://a.test/?x=1&x=2&&y", "http://a.test/?x=1&x=2&&y", "/p?X=1#?z=1", "/p#a?z=1", "/p?a=b=c&=v&x=", "-", "/p?", None, "/p?q?r=1"]
+    found = C.url_parameter_usage(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert sorted(map(tuple, found)) == [("", 1, 1), ("X", 1, 1), ("a", 1, 1), ("q?r", 1, 1), ("x", 3, 3), ("y", 2, 0)]

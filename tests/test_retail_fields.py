@@ -23,6 +23,7 @@ CASES = [
     ("lineitem_measures_long", RF.lineitem_measures_long_job, Q.LINEITEM_MEASURES_LONG_SQL),
     ("lineitem_charges", RF.lineitem_charges_job, Q.LINEITEM_CHARGES_SQL),
     ("orders_by_price_band", RF.orders_by_price_band_job, Q.ORDERS_BY_PRICE_BAND_SQL),
+    ("order_statement_lines", RF.order_statement_lines_job, Q.ORDER_STATEMENT_LINES_SQL),
 ]
 
 
@@ -179,3 +180,11 @@ def test_part_xml_fields_round_trip(spark, sf0001):
         g = got[p["p_partkey"]]
         assert g.name == p["p_name"] and g.size == p["p_size"] and g.size_long == p["p_size"]
         assert math.isclose(g.price, p["p_retailprice"]) and g.big == (p["p_size"] > 25)
+
+
+def test_statement_lines_of_odd_orders(spark):
+    rows = [(7, dt.datetime(2024, 12, 31, 23), 1473274.1, "5-LOW"), (8, None, 1.0, "5-low"), (9, dt.datetime(2024, 1, 1), float("nan"), None),
+            (10, dt.datetime(2024, 2, 1), float("inf"), "1-URGENT,2-HIGH"), (11, dt.datetime(2024, 2, 1), 0.0, "1-URGENT")]
+    orders = spark.createDataFrame(rows, "o_orderkey long, o_orderdate timestamp_ntz, o_totalprice double, o_orderpriority string")
+    assert [tuple(r) for r in RF.order_statement_lines(orders).orderBy("o_orderkey").collect()] == [
+        (7, "7   Dec 2024   1,473,274.10", 5), (8, None, 0), (9, None, None), (10, None, 0), (11, "11   Feb 2024   0.00", 1)]

@@ -1,11 +1,10 @@
 """Order-dependent operators that stay parallel when one key holds a large share of rows.
 
 A window partitioned by a key alone puts every row of that key into one task: a
-crawler cookie or a shared taxi licence can hold a tenth of a table. The operators
+crawler cookie or a shared taxi licence can hold a third of a table. The operators
 here split each key's rows into time buckets, work inside ``(key, bucket)`` partitions,
 and carry the little state that crosses a bucket boundary through a small per-bucket
-summary table (one row per key and bucket, so its size is bounded by the time span,
-not by the number of rows).
+summary table. A bucket in which a key has many rows is split by their number.
 
 ``sorted_rank`` numbers rows in a total order, optionally within groups, with a range
 partitioned sort instead of a single-task window.
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .broadcast import broadcast_if_small
+from .storage import stored
 
 _MICROS = 1_000_000
 
@@ -31,18 +31,44 @@ def _bucket(ts_col: str, bucket_seconds: int) -> Column:
     return F.floor(_micros(ts_col) / F.lit(bucket_seconds * _MICROS)).cast("long")
 
 
+#: Rows of one key and time bucket that one task takes in order; a bucket with more is split.
+MOST_ROWS = 1_000_000
+_PARTS_BITS = 20
+
+
+def _split_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int, most_rows: int) -> DataFrame:
+    """Add ``_b``: the row's time bucket, in equal parts of its times where a key has over ``most_rows`` rows in it.
+
+    Later times never have a smaller ``_b``. The table of split buckets has a row for every ``most_rows``
+    rows of ``df`` at most.
+    """
+    counted = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], _bucket(time_col, bucket_seconds).alias("_kb"),
+                        _micros(time_col).alias("_t"))
+    names = counted.columns[:-1]
+    large = counted.groupBy(*names).agg(F.count("*").alias("_n"), F.min("_t").alias("_from"), F.max("_t").alias("_to"))
+    parts = F.least(F.ceil(F.col("_n") / most_rows), F.lit((1 << _PARTS_BITS) - 1))
+    large = large.where(F.col("_n") > most_rows).select(*names, "_from", "_to", parts.alias("_parts"))
+    same = [F.col(k) == F.col(f"_k{i}") for i, k in enumerate(keys)]
+    found = df.withColumn("_b", _bucket(time_col, bucket_seconds))
+    found = found.join(broadcast_if_small(stored(large, "large-buckets")), [*same, F.col("_b") == F.col("_kb")], "left")
+    share = (_micros(time_col) - F.col("_from")) / (F.col("_to") - F.col("_from") + 1)
+    part = F.coalesce(F.floor(share * F.col("_parts")), F.lit(0)).cast("long")
+    return found.select(*df.columns, (F.shiftleft("_b", _PARTS_BITS) + part).alias("_b"))
+
+
 def gap_session_start(df: DataFrame, keys: list[str], ts_col: str, gap_seconds: int,
-                      bucket_seconds: int = 3600, out_col: str = "session_start") -> DataFrame:
+                      bucket_seconds: int = 3600, out_col: str = "session_start",
+                      most_rows: int = MOST_ROWS) -> DataFrame:
     """Add ``out_col``: the start of each row's gap session.
 
     Per key in ``ts_col`` order, a session starts at the key's first row and at every row
     more than ``gap_seconds`` after the key's previous row. Rows with equal times share a
-    session. The result does not depend on ``bucket_seconds``, which only sets how finely
-    a key's rows are spread over tasks.
+    session. The result does not depend on ``bucket_seconds`` and ``most_rows``, which only set
+    how finely a key's rows are spread over tasks.
     """
     gap_us = gap_seconds * _MICROS
     t = _micros(ts_col)
-    ev = df.withColumn("_t", t).withColumn("_b", _bucket(ts_col, bucket_seconds))
+    ev = _split_buckets(df, keys, ts_col, bucket_seconds, most_rows).withColumn("_t", t)
 
     w_in = Window.partitionBy(*keys, "_b").orderBy("_t")
     prev_in = F.lag("_t").over(w_in)
@@ -81,7 +107,7 @@ def gap_session_start(df: DataFrame, keys: list[str], ts_col: str, gap_seconds:
 
 def next_row_in_key(df: DataFrame, keys: list[str], order_cols: list[str], time_col: str,
                     carry_cols: list[str], bucket_seconds: int = 86_400,
-                    prefix: str = "next_") -> DataFrame:
+                    prefix: str = "next_", most_rows: int = MOST_ROWS) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry_cols``: the values of the next row of
     the same key in ``order_cols`` order (``time_col`` must be the first order column).
 
@@ -90,7 +116,7 @@ def next_row_in_key(df: DataFrame, keys: list[str], order_cols: list[str], time_
     """
     if order_cols[0] != time_col:
         raise ValueError("the first order column must be the bucketing time column")
-    ev = df.withColumn("_b", _bucket(time_col, bucket_seconds))
+    ev = _split_buckets(df, keys, time_col, bucket_seconds, most_rows)
     w_in = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
     packed = F.struct(*[F.col(c).alias(c) for c in carry_cols])
     ev = ev.withColumn("_next_in", F.lead(packed).over(w_in))

@@ -275,6 +275,28 @@ def url_buckets(events: DataFrame, n: int = 8) -> DataFrame:
     return events.select("url").distinct().select("url", url_bucket(F.col("url"), n).alias("bucket"))
 
 
+def url_parameter_usage(events: DataFrame) -> DataFrame:
+    """Each query parameter's name with the events whose URL carries it and the number of its different values.
+
+    Names and values are compared as written. An event counts once for a name that its URL repeats; a
+    parameter without ``=`` has no value. URLs are reduced to one row each before they are cut up.
+    """
+    urls = events.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
+    page = F.substring_index("url", "#", 1)
+    query = F.when(F.instr(page, "?") > 0, F.substring(page, F.instr(page, "?") + 1, F.length(page)))
+    pieces = F.filter(F.split(query, "&"), lambda p: p != "")
+    found = urls.select("n", F.transform(pieces, lambda p: F.struct(
+        F.substring_index(p, "=", 1).alias("name"),
+        F.when(F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, F.length(p))).alias("value"))).alias("p"))
+    names = F.transform("p", lambda x: x["name"])
+    # the first piece with a name counts the URL's events
+    counted = F.transform("p", lambda x, i: F.struct(
+        x["name"].alias("name"), x["value"].alias("value"),
+        F.when(F.array_position(names, x["name"]) == i + 1, F.col("n")).otherwise(0).alias("events")))
+    values = found.select(F.inline(counted)).groupBy("name", "value").agg(F.sum("events").alias("events"))
+    return values.groupBy("name").agg(F.sum("events").alias("events"), F.count("value").alias("distinct_values"))
+
+
 # ---------------------------------------------------------------------------------------
 # The whole job
 # ---------------------------------------------------------------------------------------
@@ -369,3 +391,7 @@ def url_buckets_job(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "url-buckets")
     write_by_bucket(url_buckets(_events(spark, base), 8), "bucket", path)
     return spark.read.schema("url string, bucket int").parquet(path)
+
+
+def url_parameter_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    return url_parameter_usage(_events(spark, base))

@@ -119,3 +119,11 @@ HAVING max(CASE WHEN ts >= TIMESTAMP '2026-03-02' AND ts < TIMESTAMP '2026-03-09
 
 CLICK_LOG_PARSE_SQL = CLICK_EVENTS_SQL
 CLICKSTREAM_ETL_SQL = SESSION_LABELS_SQL
+
+URL_PARAMETER_USAGE_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS id, string_split(url, '#')[1] AS page FROM ({CLICK_EVENTS_SQL})),
+p AS (SELECT id, unnest(string_split(page[strpos(page, '?') + 1:], '&')) AS piece FROM e WHERE strpos(page, '?') > 0),
+v AS (SELECT id, string_split(piece, '=')[1] AS name,
+             CASE WHEN strpos(piece, '=') > 0 THEN piece[strpos(piece, '=') + 1:] END AS value FROM p WHERE piece <> '')
+SELECT name, count(DISTINCT id) AS events, count(DISTINCT value) AS distinct_values FROM v GROUP BY name
+"""

@@ -31,3 +31,12 @@ SELECT CASE WHEN o_totalprice IS NULL THEN NULL
        o_orderstatus, count(*) AS orders, sum(CAST(o_totalprice AS DECIMAL(18,2))) AS total
 FROM orders GROUP BY 1, 2
 """
+
+ORDER_STATEMENT_LINES_SQL = """
+SELECT o_orderkey,
+       CASE WHEN isfinite(o_totalprice) THEN
+         o_orderkey || '   ' || strftime(o_orderdate, '%b %Y') || '   ' || format('{:,.2f}', o_totalprice) END AS line,
+       CASE WHEN o_orderpriority IS NOT NULL THEN coalesce(list_position(
+         ['1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED', '5-LOW'], o_orderpriority), 0) END::INTEGER AS priority_position
+FROM orders
+"""
