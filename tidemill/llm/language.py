@@ -9,14 +9,13 @@ foreign passage is still named by what most of it is written in.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from tidemill.operators.broadcast import broadcast_if_small
 from tidemill.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Rows of the weight table that character n-grams share by hash.
 NGRAM_ROWS = 2 ** 17
 #: Labelled documents of each language that the model is fitted to, about; drawn by a hash of key and
@@ -65,6 +64,16 @@ class Field:
                 [float(s) if ok else 0.0 for s, ok in zip(score, known)])
 
 
+    def label_words(self, text: str) -> list[tuple[str, str]]:
+        """Each lower-case word of ``text`` with its most probable language in the light of the whole text."""
+        words, place, sizes = split_words([text])
+        if not self.labels or not len(place):
+            return [(words[i], UNKNOWN) for i in place]
+        evidence = emissions(self.weights, *word_features(words, self.lexicon), len(words))
+        best = posteriors(evidence[place], sizes, self.transitions).argmax(axis=1)
+        return [(words[i], self.labels[b]) for i, b in zip(place, best)]
+
+
 def split_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-case words, the number of each word in turn, and the words in each text."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
@@ -104,8 +113,11 @@ def emissions(weights: np.ndarray, features: np.ndarray, owner: np.ndarray, n: i
                      for k in range(weights.shape[1])], axis=1)
 
 
-def posteriors(evidence: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over all texts side by side: label probabilities of each word."""
+def forward_backward(evidence: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each word says by itself, with all words before it, and what those after it say, for each label.
+
+    All texts are walked side by side. Every row has a scale of its own.
+    """
     chance = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     order = np.argsort(-sizes, kind="stable")
     first = (np.cumsum(sizes) - sizes)[order]
@@ -121,10 +133,23 @@ def posteriors(evidence: np.ndarray, sizes: np.ndarray, transitions: np.ndarray)
         at = first[:running[t + 1]] + t
         now = (chance[at + 1] * backward[at + 1]) @ step.T
         backward[at] = now / now.sum(axis=1, keepdims=True)
+    return chance, forward, backward
+
+
+def posteriors(evidence: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Label probabilities of each word in the light of its whole text."""
+    _, forward, backward = forward_backward(evidence, sizes, transitions)
     both = forward * backward
     return both / np.maximum(both.sum(axis=1, keepdims=True), 1e-300)
 
 
+def pair_posteriors(chance: np.ndarray, forward: np.ndarray, backward: np.ndarray, transitions: np.ndarray,
+                    second: np.ndarray) -> np.ndarray:
+    """Probabilities of the label pairs of the words before ``second`` and ``second`` themselves."""
+    pair = forward[second - 1][:, :, None] * np.exp(transitions) * (chance * backward)[second][:, None, :]
+    return pair / np.maximum(pair.sum(axis=(1, 2), keepdims=True), 1e-300)
+
+
 def fit(texts: list[str], langs: list[str], passes: int = 3, rate: float = 0.3, seed: int = 7) -> Field:
     """Fit the field by stochastic gradient ascent on the likelihood of labelled word sequences.
 
@@ -161,22 +186,20 @@ def fit(texts: list[str], langs: list[str], passes: int = 3, rate: float = 0.3,
             evidence = emissions(field.weights, rows, token, len(at))
             lengths = np.full(len(at) // length, length)
             used = lengths.sum()
-            chance = posteriors(evidence[:used], lengths, field.transitions)
+            parts = forward_backward(evidence[:used], lengths, field.transitions)
+            both = parts[1] * parts[2]
             truth = np.eye(k)[label[at[:used]]]
             gap = np.zeros((len(at), k))
-            gap[:used] = truth - chance
+            gap[:used] = truth - both / both.sum(axis=1, keepdims=True)
             touched, where = np.unique(rows, return_inverse=True)
             gradient = np.stack([np.bincount(where, weights=gap[token, j], minlength=len(touched)) for j in range(k)], axis=1)
             squares[touched] += gradient ** 2
             field.weights[touched] += rate * gradient / np.sqrt(squares[touched])
-            inner = np.arange(used) % length > 0
-            seen = truth[:-1][inner[1:]].T @ truth[1:][inner[1:]]
-            # expected switches, from the word probabilities on both sides and the current transitions
-            pair = chance[:-1][inner[1:], :, None] * np.exp(field.transitions) * chance[1:][inner[1:], None, :]
-            pair /= pair.sum(axis=(1, 2), keepdims=True)
-            slope = (seen - pair.sum(axis=0)) / max(used, 1)
+            second = np.flatnonzero(np.arange(used) % length)
+            seen = truth[second - 1].T @ truth[second]
+            slope = (seen - pair_posteriors(*parts, field.transitions, second).sum(axis=0)) / max(used, 1)
             transition_squares += slope ** 2
-            field.transitions += 0.1 * rate * slope / np.sqrt(transition_squares)
+            field.transitions += rate * slope / np.sqrt(transition_squares)
     return field
 
 
