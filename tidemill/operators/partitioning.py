@@ -1,4 +1,4 @@
-"""Explicit data placement: URL buckets, hash and range partitioning, partition profiles."""
+"""Explicit data placement: URL buckets, folders per bucket, partition profiles."""
 
 from __future__ import annotations
 
@@ -33,16 +33,6 @@ def write_by_bucket(df: DataFrame, bucket_col: str, path: str, fmt: str = "parqu
     df.write.mode("errorifexists").partitionBy(bucket_col).format(fmt).save(path)
 
 
-def hash_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Equal keys land in the same one of ``n`` partitions."""
-    return df.repartition(n, *keys)
-
-
-def range_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Ordered, non-overlapping key ranges over ``n`` partitions."""
-    return df.repartitionByRange(n, *keys)
-
-
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows held by each partition, as a skew report (``partition``, ``rows``)."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))

@@ -98,12 +98,6 @@ def file_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    """A stored table ``<base>/<name>.parquet`` read as a stream (one batch per file)."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet") \
-        .option("maxFilesPerTrigger", 1).parquet(base)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has processed everything, however long it takes."""
     try:
