@@ -326,3 +326,11 @@ def test_pipeline_keeps_one_of_rows_with_the_same_id(spark):
     assert judged.count() == 60
     for stage in (corpus_pipeline.unique_lines, corpus_pipeline.unique_documents):
         assert sorted(row.text for row in stage(spark, judged, "").collect()) == sorted(texts)
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i}", "s", i, "r", 5, "d") for i in range(8)],
+                                 "doc_id long, text string, source string, copies int, ranges string, target int, d string")
+    taken = mixing.mix_documents(docs)
+    assert taken.columns == docs.columns and taken.count() == 12
+    assert all(r.copies == r.doc_id and (r.ranges, r.target, r.d) == ("r", 5, "d") for r in taken.collect())

@@ -175,11 +175,10 @@ def mix_documents(docs: DataFrame, share: float = SHARE) -> DataFrame:
     """
     placed = stored(place_documents(docs), "mix-places")
     rules = broadcast_if_small(mix_rules(placed, share))
-    names = [F.col("d." + f"`{name}`") for name in docs.columns]
-    joined = docs.alias("d").join(rules.alias("r"), F.col("d.source").eqNullSafe(F.col("r.r_source")))
+    # held together, so that no column of theirs clashes with one of the rules
+    joined = docs.select(F.struct("*").alias("d")).join(rules, F.col("d.source").eqNullSafe(F.col("r_source")))
     times = times_taken(place_of("d.doc_id", "d.text"), word_count("d.text"))
-    repeated = joined.select(*names, F.explode(F.array_repeat(F.lit(1), times)).alias("__copy"))
-    return repeated.drop("__copy")
+    return joined.select("d", F.explode(F.array_repeat(F.lit(1), times))).select("d.*")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
