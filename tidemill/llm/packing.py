@@ -1,8 +1,9 @@
 """Packing related documents into token windows.
 
 Documents are dealt over shards by the word that says most about them among those that other
-documents share, so related ones meet. Each shard has a BM25 index of its documents' words. A window starts with a seed document, the index returns the unused documents
-nearest to it, and these fill the window one after another. The document that no longer fits is
+documents share, so related ones meet. Each shard has a BM25 index of its documents' words. A window
+starts with a seed document, the index returns the unused documents nearest to it, and these fill
+the window one after another. The document that no longer fits is
 cut: its first part closes the window and the rest seeds the next one. So every window of a shard
 is full but the last.
 """
@@ -20,17 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.slices import text_slices
-from tidemill.llm.word_ids import WordIds
-from tidemill.operators.broadcast import broadcast_if_small
-from tidemill.operators.storage import stored
+from tidemill.llm.word_ids import shared_encoder
 from tidemill.sources.tables import read_table
 
 WINDOW = 4096
 #: Bytes of text in a shard, on average: what one task holds and searches at a time.
 SHARD_BYTES = 4_000_000
 K1, B = 1.2, 0.75
-#: Words are counted in 2^SLICE counters at a time, and in at most 2^MOST_COUNTERS, of one byte each.
-SLICE, MOST_COUNTERS = 16, 27
+#: Words are counted in at most 2^MOST_COUNTERS counters (64 MB in a task), and these gathered 2^SLICE at a time.
+#: Rare words of a huge corpus share a counter, which then tells less and is chosen less as a topic.
+SLICE, MOST_COUNTERS = 16, 22
 #: Steps of a counter for each doubling of the documents.
 STEPS = 6
 #: Words of a document among which its topic is chosen.
@@ -113,28 +113,36 @@ def document_words(texts: pa.Array, counters: int) -> tuple[np.ndarray, np.ndarr
     return pairs // max(len(listed), 1), counter[pairs % max(len(listed), 1)], counts
 
 
-def counter_table(counted: DataFrame, counters: int) -> np.ndarray:
-    """The sum of ``n`` for each ``counter``, as ``1 + STEPS * log2`` of it in one byte; 0 for none."""
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.bincount(group["counter"] % 2 ** SLICE, weights=group["n"], minlength=2 ** SLICE)
-        steps = np.where(total > 0, 1 + np.round(STEPS * np.log2(np.maximum(total, 1))), 0).astype(np.uint8)
-        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "steps": [steps.tobytes()]})
-
-    sliced = counted.select("counter", "n", F.shiftright("counter", SLICE).alias("slice"))
-    table = np.zeros(counters, dtype=np.uint8)
-    for part in sliced.groupBy("slice").applyInPandas(add, "slice long, steps binary").toLocalIterator():
-        table[part["slice"] << SLICE:(part["slice"] + 1) << SLICE] = np.frombuffer(part["steps"], np.uint8)
-    return table
-
-
 def document_frequencies(rows: DataFrame, counters: int) -> np.ndarray:
-    """In how many texts the words of each counter occur, as a ``counter_table``."""
+    """For each counter the texts in which its words occur, and the bytes of these texts.
+
+    Both are given as ``1 + STEPS * log2`` of them in one byte, and 0 for none.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, counters), dtype=np.int64)
         for some in text_slices(batches):
-            found, docs = np.unique(document_words(some.column(0), counters)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(docs)], names=["counter", "n"])
+            doc, counter, _ = document_words(some.column(0), counters)
+            np.add.at(total[0], counter, 1)
+            np.add.at(total[1], counter, pc.binary_length(some.column(0)).to_numpy(zero_copy_only=False)[doc])
+        found = np.flatnonzero(total[0])
+        for i in range(0, len(found), 2 ** SLICE):
+            some = found[i:i + 2 ** SLICE]
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, total[:, some])],
+                                             names=["counter", "docs", "bytes"])
+
+    def to_steps(group: pd.DataFrame) -> pd.DataFrame:
+        steps = np.zeros((2, 2 ** SLICE), dtype=np.uint8)
+        steps[:, group["counter"] % 2 ** SLICE] = 1 + np.round(STEPS * np.log2(np.maximum(group[["docs", "bytes"]].to_numpy().T, 1)))
+        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "steps": [steps.tobytes()]})
 
-    return counter_table(rows.select("text").mapInArrow(count, "counter long, n long"), counters)
+    counted = rows.select("text").mapInArrow(count, "counter long, docs long, bytes long")
+    summed = counted.groupBy("counter").agg(F.sum("docs").alias("docs"), F.sum("bytes").alias("bytes"))
+    sliced = summed.withColumn("slice", F.shiftright("counter", SLICE))
+    table = np.zeros((2, counters), dtype=np.uint8)
+    for part in sliced.groupBy("slice").applyInPandas(to_steps, "slice long, steps binary").collect():
+        first = part["slice"] << SLICE
+        table[:, first:first + 2 ** SLICE] = np.frombuffer(part["steps"], np.uint8).reshape(2, -1)
+    return table
 
 
 def telling_words(texts: pa.Array, frequencies: np.ndarray, n: int) -> np.ndarray:
@@ -159,15 +167,18 @@ def telling_words(texts: pa.Array, frequencies: np.ndarray, n: int) -> np.ndarra
     return found
 
 
-def choose_topics(words: np.ndarray, sizes: np.ndarray, shard_bytes: int) -> np.ndarray:
+def choose_topics(words: np.ndarray, sizes: np.ndarray, shard_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``words`` the one with the most text that fits in a shard, else the one with the least.
 
-    So documents that share several words settle on the same one.
+    So documents that share several words settle on the same one. The second result is the number of
+    shards that its text takes.
     """
     size = np.where(words < 0, np.inf, np.exp2((sizes[words] - 1.0) / STEPS))
     rank = np.where(size <= shard_bytes, size, -size)
     best = rank == rank.max(axis=1, keepdims=True)
-    return np.where(best, words, -1).max(axis=1)
+    chosen = np.where(best, words, -1).max(axis=1)
+    taken = np.where(chosen < 0, 1, size[np.arange(len(words)), best.argmax(axis=1)])
+    return chosen, np.ceil(taken / shard_bytes).astype(np.int64)
 
 
 def deal_documents(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -179,27 +190,19 @@ def deal_documents(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     counters = 2 ** min(max(SLICE, int(size // 500).bit_length()), MOST_COUNTERS)
     shared = rows.sparkSession.sparkContext.broadcast(document_frequencies(rows, counters))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequencies, sizes = shared.value
         for some in text_slices(batches, 1):
-            found = telling_words(some.column(1), shared.value, n)
-            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(found.tolist(), pa.list_(pa.int64()))],
-                                             names=["doc_id", "text", "words"])
-
-    found = stored(rows.select("doc_id", "text").mapInArrow(find, "doc_id long, text string, words array<long>"), "document-words")
-    offered = found.select(F.explode("words").alias("counter"), F.octet_length("text").cast("long").alias("n")).where("counter >= 0")
-    sizes = rows.sparkSession.sparkContext.broadcast(
-        counter_table(offered.groupBy("counter").agg(F.sum("n").alias("n")), counters))
-
-    def choose(words: pd.Series) -> pd.Series:
-        return pd.Series(choose_topics(np.stack(words.to_numpy()), sizes.value, shard_bytes))
+            topic, parts = choose_topics(telling_words(some.column(1), frequencies, n), sizes, shard_bytes)
+            # rows without a topic, and those of a large one, are dealt by their number
+            row = pd.util.hash_array(some.column(2).to_numpy())
+            part = row % np.where(topic < 0, shards, parts).astype(np.uint64)
+            shard = pd.util.hash_array((topic + 1).astype(np.uint64) << np.uint64(32) | part) % np.uint64(shards)
+            yield pa.RecordBatch.from_arrays([*some.columns[:2], pa.array(shard.astype(np.int64))],
+                                             names=["doc_id", "text", "shard"])
 
-    found = found.select("doc_id", "text", F.pandas_udf(choose, "long")("words").alias("topic"),
-                         F.monotonically_increasing_id().alias("row"))
-    # rows without a topic, and those of a large one, are dealt by their number
-    large = found.groupBy(F.col("topic").alias("t")).agg(F.ceil(F.sum(F.octet_length("text")) / shard_bytes).alias("parts"))
-    found = found.join(broadcast_if_small(large.where("parts > 1")), F.col("topic") == F.col("t"), "left")
-    part = F.when(F.col("topic") < 0, F.col("row")).otherwise(F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))))
-    return found.select("doc_id", "text", F.pmod(F.xxhash64("topic", part), F.lit(shards)).alias("shard"))
+    numbered = rows.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return numbered.mapInArrow(deal, "doc_id long, text string, shard long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: int = WINDOW,
@@ -214,15 +217,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: in
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole.alias("text"))
     rows = deal_documents(rows)
-    state: dict = {}  # one encoder for all shards of a task
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        if not state:
-            state["encoder"] = WordIds(tokenizer_json)
         group = group.sort_values(["doc_id", "text"])
         texts, keys = group["text"].tolist(), group["doc_id"].to_numpy()
-        ids = [x + end for x in state["encoder"].encode(texts)]
+        ids = [x + end for x in shared_encoder(tokenizer_json).encode(texts)]
         lengths = [len(x) // 4 for x in ids]
         pieces = fill_windows(lengths, Bm25(texts), window)
         doc, start, length, sequence, offset = np.array(pieces, dtype=np.int64).reshape(-1, 5).T

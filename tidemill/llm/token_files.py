@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm import simple8b
-from tidemill.llm.word_ids import WordIds
+from tidemill.llm.word_ids import shared_encoder
 from tidemill.session import scratch_path
 from tidemill.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     key stay side by side. Other columns are not read. An empty table gives an empty file set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset, schema = WordIds(tokenizer_json), 0, None
+        encoder, offset = shared_encoder(tokenizer_json), 0
         part = TaskContext.get().partitionId()
         keys, ids, size = [], [], 0
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -100,6 +101,12 @@ class WordIds:
         return list(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordIds:
+    """An encoder that later tasks of the same Python worker use again, with the words it knows."""
+    return WordIds(tokenizer_json)
+
+
 def _direct(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
