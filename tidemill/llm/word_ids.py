@@ -11,7 +11,6 @@ strings) go to the library whole.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 from unicodedata import normalize
 
@@ -20,10 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
-WHOLE_TEXT_ONLY = re.compile("[\x0b\x1c-\x1f\x85İ]|<\\|")
+WHOLE_TEXT_ONLY = ["\x0b", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "İ", "<|"]
 TAIL = ".,;:!?"
 WORDS_AT_ONCE = 500
-CHARACTERS_AT_ONCE = 16_000_000
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 class WordIds:
@@ -57,7 +56,7 @@ class WordIds:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         plain = [normalize("NFC", text) for text in texts]  # which can make such a letter of two characters
-        whole = [i for i, text in enumerate(plain) if WHOLE_TEXT_ONLY.search(text)]
+        whole = [i for i, text in enumerate(plain) if any(x in text for x in WHOLE_TEXT_ONLY)]
         direct = dict(zip(whole, _direct(self.tokenizer, [texts[i] for i in whole])))
         for i in whole:
             plain[i] = ""
@@ -69,7 +68,7 @@ class WordIds:
         parted = pc.utf8_is_alpha(stems)
         stems = pc.if_else(parted, stems, lower).dictionary_encode()
         tails = pc.if_else(parted, pc.replace_substring_regex(lower, f"^[^{TAIL}]*", ""), "").dictionary_encode()
-        ids = self._look_up(stems.dictionary.to_pylist()) + self._look_up(tails.dictionary.to_pylist())
+        ids = [x for part in (stems, tails) for x in self._look_up(part.dictionary.to_numpy(zero_copy_only=False).tolist())]
 
         parts = np.stack([stems.indices.to_numpy(), tails.indices.to_numpy() + len(stems.dictionary)], axis=1)
         place = parts[numbered.indices.to_numpy()].reshape(-1)
@@ -86,7 +85,9 @@ class WordIds:
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.max_words:  # words asked about again are simply encoded again
             self.known = {"": b""}
-        new = [word for word in words if word not in self.known]
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None] if None in found else []
+        new = [words[i] for i in missing]
         letters = [word for word in new if word.isalpha()]
         groups = [letters[i:i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
         for group, ids in zip(groups, _direct(self.lower_case, [" ".join(group) for group in groups])):
@@ -98,7 +99,9 @@ class WordIds:
                 self.known.update(zip(group, _direct(self.lower_case, group)))
         other = [word for word in new if not word.isalpha()]
         self.known.update(zip(other, _direct(self.lower_case, other)))
-        return list(map(self.known.__getitem__, words))
+        for i in missing:
+            found[i] = self.known[words[i]]
+        return found
 
 
 @lru_cache(maxsize=1)
