@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,61 @@ def test_keyed_state_carries_counts_over_parts(spark, sf0001, monkeypatch):
     got = S.stream_keyed_state_job(spark, sf0001, part_rows=-(-rows // 3))
     assert_same_rows(got, duck(sf0001), Q.RUNNING_VIEW_COUNTS_SQL)
     assert max(batches) < 0.5 * rows
+
+
+class GroupState:
+    """The state of one group of users, as a stateful processor sees it."""
+
+    def __init__(self):
+        self.value, self.timers, self.watermark = None, [], 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def clear(self):
+        self.value = None
+
+    def listTimers(self):
+        return iter(self.timers)
+
+    def deleteTimer(self, t):
+        self.timers = [x for x in self.timers if x != t]
+
+    def registerTimer(self, t):
+        self.timers.append(t)
+
+    def getCurrentWatermarkInMs(self):
+        return self.watermark
+
+
+def test_one_call_counts_all_users_of_a_group():
+    r = np.random.default_rng(5)
+    state, counter = GroupState(), S.running_view_count_processor(30_000)
+    counter.init(state)
+    counter.handleInitialState((0,), pd.DataFrame({"user_id": [1, 99], "seed": [100, 7]}), state)
+    count, last = {1: 100, 99: 7}, {}
+    for part in range(3):
+        second = np.sort(r.integers(part * 1000, part * 1000 + 1000, 400))
+        views = pd.DataFrame({"ts": pd.to_datetime(second, unit="s"), "user_id": r.integers(1, 12, 400).astype("int32"),
+                              "url": r.choice(["a", "b"], 400)})
+        wanted = []
+        for t, url, user in sorted(zip(views["ts"], views["url"], views["user_id"])):
+            idle = user in last and t - last[user] > pd.Timedelta(seconds=30)
+            count[user], last[user] = (0 if idle else count.get(user, 0)) + 1, t
+            wanted.append((t, user, url, count[user]))
+        shuffled = views.sample(frac=1, random_state=part)
+        found = pd.concat(counter.handleInputRows((0,), iter([shuffled[:150], shuffled[150:]]), state))
+        assert sorted(found.itertuples(index=False, name=None)) == sorted(wanted)
+        assert len(state.timers) == 1
+    state.watermark = state.timers[0]
+    list(counter.handleExpiredTimer((0,), state, None))
+    assert state.value[0] == [99]
