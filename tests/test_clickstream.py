@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,32 @@ def test_anchored_sessions_cut_from_first_event(spark):
     assert sorted(r.elapsed_minutes for r in anchored.collect()) == [0, 0, 20]
 
 
+def test_anchored_starts_go_on_over_batches():
+    r = np.random.default_rng(2)
+    rows = sorted({(f"k{r.integers(0, 8)}", int(t)) for t in r.integers(-5000, 5000, 600)})
+    wanted = []
+    for k, t in rows:
+        if not wanted or wanted[-1][0] != k or t - wanted[-1][1] > 60:
+            wanted.append((k, t))
+    for size in (1, 7, 1000):
+        batches = pa.table({"_k": [k for k, _ in rows], "_t": [t for _, t in rows]}).to_batches(size)
+        found = pa.Table.from_batches(C._anchored_starts(60)(iter(batches))).to_pylist()
+        assert [(x["_k"], x["_t"]) for x in found] == wanted
+
+
+def test_anchored_sessions_equal_a_walk_over_each_cookie(spark):
+    r = np.random.default_rng(4)
+    rows = [("click", int(s), f"k{i % 5}", "u") for i, s in enumerate(r.integers(-2_000_000_000, -1_999_900_000, 800))]
+    base, start, before = dt.datetime(2026, 3, 2, 12, 0), {}, None
+    for k, s in sorted({(k, s) for _, s, k, _ in rows}):
+        start[k, s] = before = before if before and before[0] == k and s - before[1] <= 1800 else (k, s)
+    found = C.sessionize_anchored(_events(spark, rows), 1800).collect()
+    assert len(found) == len(rows)
+    for x in found:
+        s, begun = (int((t - base).total_seconds()) for t in (x.ts, x.session_start))
+        assert start[x.cookie, s] == (x.cookie, begun) and x.elapsed_minutes == (s - begun) // 60
+
+
 def test_session_labels_never_multiply(spark):
     ev = _events(spark, [("pageview", 0, "a", "https://www.x.test/p"), ("click", 5, "a", "https://www.x.test/q")])
     summary = C.session_summary(C.sessionize_gap(ev, 1800))

@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import logging
 import os
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +31,7 @@ from ..operators.broadcast import broadcast_if_small
 from ..operators.ordered import gap_session_start
 from ..operators.partitioning import url_bucket, write_by_bucket
 from ..operators.projection import evaluate_once
-from ..operators.storage import publish
+from ..operators.storage import publish, stored
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, table_path
 
@@ -87,17 +90,28 @@ def sessionize_gap(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
 
 
 def _anchored_starts(span_us: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
-        starts = np.empty_like(times)
-        i, n = 0, len(times)
-        while i < n:
-            start = times[i]
-            j = int(np.searchsorted(times, start + span_us, side="right"))
-            starts[i:j] = start
-            i = j
-        return pd.DataFrame({"_k": np.repeat(pdf["_k"].iloc[:1].to_numpy(), n),
-                             "_t": times, "_s": starts})
+    """The rows ``(_k, _t)`` that open a session, from batches in the order of both columns.
+
+    A batch may hold many keys, and a key may go on in the next batch.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, start = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, times = batch.column("_k"), batch.column("_t").to_pylist()
+            other = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+            ends = [*(np.flatnonzero(other) + 1).tolist(), len(times)]
+            opened: list[int] = []
+            i = bisect_right(times, start + span_us, 0, ends[0]) if keys[0].as_py() == key else 0
+            for end in ends:
+                while i < end:
+                    opened.append(i)
+                    i = bisect_right(times, times[i] + span_us, i, end)
+            key = keys[-1].as_py()
+            if opened:
+                start = times[opened[-1]]
+                yield batch.take(pa.array(opened))
     return scan
 
 
@@ -108,25 +122,30 @@ def sessionize_anchored(events: DataFrame, span_seconds: int = SESSION_GAP_SECON
     Each cut depends on the previous one, so the cut is a sequential scan per key. The scan
     runs over the key's *distinct* timestamps only (one row per key and time, after
     map-side deduplication), which is bounded by the time span and timestamp precision
-    rather than by the number of events; the starts are then joined back to every event
-    on (key, time). Adds ``session_start``, ``session_id`` and ``elapsed_minutes``.
+    rather than by the number of events. It takes all keys of a partition in one go and gives one
+    row per session. Sessions of a key start more than a span apart, so an event's session is one
+    of two: that which starts in the event's own stretch of ``span_seconds``, or in the one
+    before. Adds ``session_start``, ``session_id`` and ``elapsed_minutes``.
     """
     span_us = span_seconds * 1_000_000
-    times = events.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts_col)).alias("_t")).distinct()
-    starts = times.groupBy("_k").applyInPandas(
-        _anchored_starts(span_us), schema=T.StructType([
-            T.StructField("_k", events.schema[key].dataType),
-            T.StructField("_t", T.LongType()),
-            T.StructField("_s", T.LongType()),
-        ]))
+
+    def stretch(t: str) -> Column:
+        return F.col(t) - F.pmod(F.col(t), F.lit(span_us))
+
+    times = events.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts_col)).alias("_t")).where(F.col("_k").isNotNull())
+    ordered = times.distinct().repartition("_k").sortWithinPartitions("_k", "_t")
+    starts = ordered.mapInArrow(_anchored_starts(span_us), ordered.schema)
+    near = starts.select("_k", "_t", F.explode(F.array(stretch("_t"), stretch("_t") + span_us)).alias("_b"))
+    near = stored(near.groupBy("_k", "_b").agg(F.min("_t").alias("_before"), F.max("_t").alias("_s")), "session-starts")
     ev = events.withColumn("_t", F.unix_micros(F.col(ts_col)))
-    joined = ev.join(starts, (ev[key] == starts["_k"]) & (ev["_t"] == starts["_t"]), "inner")
+    joined = ev.join(near, (ev[key] == near["_k"]) & (stretch("_t") == near["_b"]), "inner")
+    joined = joined.withColumn("_s", F.when(F.col("_t") < F.col("_s"), F.col("_before")).otherwise(F.col("_s")))
     start = F.timestamp_micros(F.col("_s"))
     return joined.select(
         *[ev[c] for c in events.columns],
         start.alias("session_start"),
         session_id(ev[key], start).alias("session_id"),
-        F.floor((ev["_t"] - F.col("_s")) / F.lit(60_000_000)).cast("int").alias("elapsed_minutes"),
+        F.floor((F.col("_t") - F.col("_s")) / F.lit(60_000_000)).cast("int").alias("elapsed_minutes"),
     )
 
 
