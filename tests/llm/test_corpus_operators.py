@@ -298,6 +298,18 @@ def test_lines_that_change_at_word_starts_meet(spark):
     assert fuzzy_lines.drop_repeated_lines(docs).agg(F.sum("n_removed")).first()[0] == 10
 
 
+def test_shingles_are_hashed_in_blocks(spark):
+    text = prose(16, 10)
+    lines = [text[:n] for n in (*range(1, 26), 60)] + ["aä€😀" * n for n in range(1, 8)] + [text[:30] + "é" + text[30:50]]
+    blocks = fuzzy_lines.shingle_blocks(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
+    got = {}
+    for i, *hashes in blocks:
+        got.setdefault(i, set()).update(h % 2 ** 64 for h in hashes)
+    sets = {i: {xxhash.xxh64_intdigest(line[k:k + 8].encode(), 42) for k in range(len(line) - 7)} for i, line in enumerate(lines)}
+    assert got == {i: hashes for i, hashes in sets.items() if hashes}
+    assert len(blocks) == sum(-(-(len(line) - 7) // fuzzy_lines.BLOCK) for line in lines if len(line) > 7)
+
+
 def test_sketches_reject_only_dissimilar_lines(spark):
     r = np.random.default_rng(5)
     lines = []

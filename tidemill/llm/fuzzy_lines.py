@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 #: Pairs of similarity 0.8 meet in at least one of eight bands of four values in 98% of cases,
 #: those of 0.9 in practically all.
 BANDS, ROWS = 8, 4
+#: So many neighbouring shingles update the minimums of their line at once.
+BLOCK = 8
 #: Line ids are 8 bytes, so this many are a broadcast of at most some tens of megabytes.
 MOST_IDS = 1_000_000
 #: Lines of a band with which all others are compared before what is left is compared in full.
@@ -53,13 +55,37 @@ def shingles(line: str | Column) -> Column:
     return F.array_distinct(F.transform(cut(line), lambda s: F.xxhash64(s)))
 
 
+def shingle_blocks(lines: DataFrame) -> DataFrame:
+    """``id`` and ``h0, h1, ...``: hashes of ``BLOCK`` neighbouring shingles, for all shingles of every line.
+
+    The last block of a line repeats its last shingle. Shingles are cut from bytes, so that no cut counts
+    characters from the start of the line: where characters differ in length, each block is first taken
+    from a copy with four bytes for each.
+    """
+    last, wide = F.char_length("line") - SHINGLE, F.octet_length("line") > F.char_length("line")
+    rows = lines.where(last >= 0).select(
+        "id", last.alias("last"), wide.alias("wide"),
+        F.when(wide, F.encode("line", "UTF-32")).otherwise(F.col("line").cast("binary")).alias("bytes"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(BLOCK))).alias("at"))
+    block = F.decode(F.substring("bytes", 4 * F.col("at") + 1, F.lit(4 * (BLOCK + SHINGLE - 1))), "UTF-32")
+    rows = rows.withColumn("block", F.when(F.col("wide"), block))
+
+    def shingle(k: int) -> Column:
+        here = F.least(F.col("at") + k, F.col("last"))
+        return F.when(F.col("wide"), F.substring("block", here - F.col("at") + 1, F.lit(SHINGLE)).cast("binary")).otherwise(
+            F.substring("bytes", here + 1, F.lit(SHINGLE)))
+
+    return rows.select("id", *(F.xxhash64(shingle(k)).alias(f"h{k}") for k in range(BLOCK)))
+
+
 def signatures(lines: DataFrame) -> DataFrame:
     """``id`` and ``bands`` (hashes of groups of minimums) of every distinct line with shingles."""
-    rows = lines.select("id", F.explode(cut("line")).alias("s")).select("id", F.xxhash64("s").alias("h"))
     # each constant gives another order of the hashes, and so another random pick from the set
-    picks = [F.min(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    orders = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
+    picks = [F.min(F.least(*(F.col(f"h{k}").bitwiseXOR(order) for k in range(BLOCK)))).alias(f"m{i}")
+             for i, order in enumerate(orders)]
     bands = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS))) for b in range(BANDS)]
-    return rows.groupBy("id").agg(*picks).select("id", F.array(*bands).alias("bands"))
+    return shingle_blocks(lines).groupBy("id").agg(*picks).select("id", F.array(*bands).alias("bands"))
 
 
 def profiles(lines: DataFrame, ids: DataFrame) -> DataFrame:
