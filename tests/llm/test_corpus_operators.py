@@ -298,6 +298,42 @@ def test_lines_that_change_at_word_starts_meet(spark):
     assert fuzzy_lines.drop_repeated_lines(docs).agg(F.sum("n_removed")).first()[0] == 10
 
 
+def test_lines_that_differ_are_compared_once(spark, monkeypatch):
+    compared = []
+
+    def none_alike(pairs, texts):
+        compared.extend(map(tuple, pairs.distinct().collect()))
+        return pairs.limit(0)
+
+    monkeypatch.setattr(fuzzy_lines, "similar", none_alike)
+    lines = [line for i in range(20, 25) for line in (prose(i, 60), prose(i, 60) + " end")]
+    groups = fuzzy_lines.line_groups(spark.createDataFrame(list(enumerate(lines)), "id long, line string"))
+    assert groups.count() == 0
+    assert sorted(compared) == [(i, i + 1) for i in range(0, 10, 2)]
+
+
+def test_near_copies_meet_in_small_and_large_bands(spark):
+    """Lines are each a few words away from a common one, so that many are similar to some others only."""
+    r = np.random.default_rng(7)
+    lines = []
+    for seed, copies in ((30, 3), (31, 12), (32, 60)):
+        for _ in range(copies):
+            words = prose(seed, 60).split()
+            for at in r.choice(60, 3, replace=False):
+                words[at] = "".join(r.choice(list("qrstuvwxyz"), 6))
+            lines.append(" ".join(words))
+    groups = dict(fuzzy_lines.line_groups(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect())
+    sets = [{line[i:i + 8] for i in range(len(line) - 7)} for line in lines]
+    own = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if own[a] != own[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((own[a], own[b]))
+                own = [low if x == high else x for x in own]
+    assert groups == {i: x for i, x in enumerate(own) if own.count(x) > 1}
+    assert len(set(groups.values())) >= 2
+
+
 def test_shingles_are_hashed_in_blocks(spark):
     text = prose(16, 10)
     lines = [text[:n] for n in (*range(1, 26), 60)] + ["aä€😀" * n for n in range(1, 8)] + [text[:30] + "é" + text[30:50]]

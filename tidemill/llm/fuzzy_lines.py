@@ -5,9 +5,9 @@ similar lines together, the exact Jaccard similarity of their shingle sets decid
 line of each connected group stays. All of it is DataFrame functions.
 
 Lines that share a band are first compared with one of them and then with a few more, which connects
-most groups of near copies at the price of a few comparisons per line. Only what is still apart
-after that is compared with all of its band. Most comparisons end at a sketch of the shingle set,
-which proves that two sets differ too much without reading either line.
+most groups of near copies at the price of a few comparisons per line and settles small bands. Only
+what is still apart in large bands after that is compared with all of its band. Most comparisons end
+at a sketch of the shingle set, which proves that two sets differ too much without reading either line.
 """
 
 from __future__ import annotations
@@ -45,14 +45,15 @@ def line_table(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return lines.withColumn("id", F.xxhash64("line"))
 
 
-def cut(line: str | Column) -> Column:
-    """The character shingles of a line, one from each place; a shorter line has none."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-
-
 def shingles(line: str | Column) -> Column:
-    """The distinct character shingles of a line, as hashes."""
-    return F.array_distinct(F.transform(cut(line), lambda s: F.xxhash64(s)))
+    """The distinct character shingles of a line, one from each place, as hashes; a shorter line has none."""
+    def hashes(text: Column) -> Column:  # text: four bytes for each character
+        n = F.greatest((F.octet_length(text) / 4).cast("int") - (SHINGLE - 1), F.lit(0))
+        return F.transform(F.slice(F.sequence(F.lit(0), n), F.lit(1), n),
+                           lambda at: F.xxhash64(F.substring(text, 4 * at + 1, F.lit(4 * SHINGLE))))
+
+    # as an element of an array the text is encoded once, not once for each shingle
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def shingle_blocks(lines: DataFrame) -> DataFrame:
@@ -149,20 +150,24 @@ def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
 def line_groups(lines: DataFrame) -> DataFrame:
     """``(vertex, component)`` for all line ids that are similar to another line."""
     signed = stored(signatures(lines), "line-signatures").select("id", F.explode("bands").alias("band"))
+    signed = signed.repartition("band")  # once, for both the counts and the join
     bands = signed.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where(F.col("n") > 1)
-    members = stored(signed.join(bands.drop("n"), "band"), "band-members")
+    members = stored(signed.join(bands, "band"), "band-members")
     texts = profiles(lines, members.select("id").distinct())
     members = stored(members.join(texts.drop("line"), "id"), "band-lines")
     centres = members.where(F.col("id") == F.col("centre"))
-    members = members.drop("centre")
     links = stored(similar(meeting(centres, members, apart=False), texts), "line-links")
 
-    apart = still_apart(members, links)
+    # centres have met all of their band, so the others are left, where there are several
+    others = members.where((F.col("n") > 2) & (F.col("id") != F.col("centre"))).drop("centre", "n")
+    apart = still_apart(others, links)
     # about PROBES lines of each band, the same in all bands that they share
-    probes = apart.where(F.pmod(F.xxhash64("id"), F.greatest(F.floor(F.col("n") / PROBES), F.lit(1))) == 0)
+    step = F.greatest(F.floor(F.col("n") / PROBES), F.lit(1))
+    probes = apart.where(F.pmod(F.xxhash64("id"), step) == 0)
     links = stored(links.union(similar(meeting(probes, apart, apart=True), texts)), "line-links")
 
-    apart = still_apart(members, links)
+    # in smaller bands every line was a probe
+    apart = still_apart(apart.where(step > 1).select(others.columns), links)
     rest = similar(meeting(apart.where(F.col("own") != F.col("main")), apart, apart=True), texts)
     return connected_components(links.union(rest))
 
